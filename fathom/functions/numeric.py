@@ -24,3 +24,9 @@ def finite_or_null(x: Column) -> Column:
 def all_finite(arr: Column) -> Column:
     """True when an array is non-null and every element is finite."""
     return arr.isNotNull() & F.forall(arr, lambda v: F.coalesce(is_finite(v), F.lit(False)))
+
+
+def safe_corr(x: Column, y: Column) -> Column:
+    """Pearson correlation as an aggregate; null (not an error) when n < 2 or a variance is 0."""
+    den = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    return F.when(den > 0, F.try_divide(F.covar_pop(x, y), den))

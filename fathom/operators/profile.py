@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathom.functions.numeric import finite_or_null
+from fathom.functions.numeric import finite_or_null, safe_corr
 
 
 def _q(name: str) -> Column:
@@ -115,7 +115,7 @@ def correlation_pairs(df: DataFrame, cols: list[str], ordered: bool = True) -> D
             n = F.count_if(both)
             r = F.when(
                 (n >= 2) & (F.var_pop(pa) > 0) & (F.var_pop(pb) > 0),
-                F.lit(1.0) if a == b else F.corr(pa, pb),
+                F.lit(1.0) if a == b else safe_corr(pa, pb),
             )
             structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), r.alias("r")))
     upper = df.agg(F.array(*structs).alias("s")).select(F.inline("s"))

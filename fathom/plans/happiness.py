@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions.numeric import safe_corr
 from fathom.operators.regression import gradient_descent
 from fathom.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def happiness_income_ols(spark: SparkSession, data_dir: str, year: int = 2018, m
         F.avg(y).alias("my"),
         F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"),
-        F.corr(x, y).alias("r"),
+        safe_corr(x, y).alias("r"),
     )
     ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
     slope = F.col("r") * F.col("sy") / F.col("sx")
@@ -181,7 +182,7 @@ def happiness_gd_sweep(spark: SparkSession, data_dir: str, seed: int = 5) -> Dat
     pairs = score_income_pairs(spark, data_dir)
     st = pairs.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(F.col(INCOME), F.col(SCORE)).alias("r"),
+        safe_corr(F.col(INCOME), F.col(SCORE)).alias("r"),
         F.var_pop(F.col(INCOME)).alias("vx"),
         F.var_pop(F.col(SCORE)).alias("vy"),
     ).first()
