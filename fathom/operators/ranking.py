@@ -114,15 +114,13 @@ def order_rank(
     """
     n_rows = df.count()
     nb = buckets_for(n_rows)
-    if nb > 1:
-        probs = [i / nb for i in range(1, nb)]
-        cuts = df.stat.approxQuantile(order_col, probs, 1.0 / (4 * nb))
-        splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    else:
-        splits = [float("-inf"), float("inf")]
+    order = [F.col(order_col)] + [F.col(k) for k in key_cols]
+    if nb == 1:
+        return positional_rank(df, group_cols, order, F.lit(0), rank_col, size_col)
+    probs = [i / nb for i in range(1, nb)]
+    cuts = df.stat.approxQuantile(order_col, probs, 1.0 / (4 * nb))
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     tmp = df.withColumn("__ord_d", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="__ord_d", outputCol="__ordb", handleInvalid="keep").transform(tmp)
-    out = positional_rank(
-        bucketed, group_cols, [F.col(order_col)] + [F.col(k) for k in key_cols], F.col("__ordb").cast("int"), rank_col, size_col
-    )
+    out = positional_rank(bucketed, group_cols, order, F.col("__ordb").cast("int"), rank_col, size_col)
     return out.drop("__ord_d", "__ordb")
