@@ -136,7 +136,7 @@ def minibatch_assign(df: DataFrame, key_cols: list[str], epochs: int = 2, batch_
     Adds ``epoch``, ``batch`` (1-based) and ``slot`` (1-based place in the batch).
     """
     n = df.count()
-    ep = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))).cast("int"))
+    ep = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     hashed = ep.withColumn("__h", portable_hash(seed, F.col("epoch"), *key_cols))
     ranked = hash_rank(hashed, ["epoch"], "__h", key_cols, rank_col="__pos", n_rows=n * epochs)
     batch = (F.floor((F.col("__pos") - 1) / batch_size) + 1).cast("int")
