@@ -7,6 +7,7 @@ pass per column.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +36,105 @@ def column_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
 
 
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 100_000) -> dict:
+    """Exact quantiles by linear interpolation (position (n - 1) q), without one task holding a column.
+
+    Spark's exact ``percentile`` merges a column's whole value-count map in one
+    task. Instead, pass 1 counts each column and takes an approximate sketch;
+    the sketch brackets every needed order statistic k between two values
+    whose ranks are provably below and above k. Pass 2 counts the values under
+    each bracket and gathers only the values inside it (about 4 n / accuracy
+    per bracket), from which the k-th value is picked. Returns
+    {column: {q: value}} (None for an empty column).
+    """
+    long = unpivot_values(df, cols)
+    eps = 2.0 / accuracy
+    counts = df.agg(*[F.count(_q(c)).alias(c) for c in cols]).first()
+    wanted = {}
+    for c in cols:
+        n = int(counts[c])
+        if n == 0:
+            continue
+        for q in probs:
+            pos = (n - 1) * q
+            for k in {int(np.floor(pos)), int(np.ceil(pos))}:
+                wanted[(c, k)] = (k / n - eps, (k + 1) / n + eps)
+    sketch_aggs = []
+    for c in cols:
+        grid = sorted({g for (cc, _), pair in wanted.items() if cc == c for g in pair if 0.0 < g < 1.0})
+        if grid:
+            sketch_aggs.append(F.percentile_approx(_q(c).cast("double"), F.array(*[F.lit(g) for g in grid]), accuracy).alias(c))
+    sketch = df.agg(*sketch_aggs).first() if sketch_aggs else None
+    brackets = []
+    needed = {}
+    for c in cols:
+        n = int(counts[c])
+        if n == 0:
+            continue
+        grid = sorted({g for (cc, _), pair in wanted.items() if cc == c for g in pair if 0.0 < g < 1.0})
+        approx = dict(zip(grid, sketch[c])) if grid else {}
+        for q in probs:
+            needed[(c, q)] = (n - 1) * q
+        for (cc, k), (lo_q, hi_q) in wanted.items():
+            if cc != c:
+                continue
+            lo = approx.get(lo_q) if lo_q > 0.0 else None
+            hi = approx.get(hi_q) if hi_q < 1.0 else None
+            brackets.append((c, k, lo, hi))
+    values = {}
+    if brackets:
+        table = df.sparkSession.createDataFrame(brackets, "column string, k long, lo double, hi double")
+        lo, hi = F.col("lo"), F.col("hi")
+        inside = (lo.isNull() | (F.col("value") >= lo)) & (hi.isNull() | (F.col("value") <= hi))
+        picked = (
+            long.join(F.broadcast(table), "column")
+            .groupBy("column", "k")
+            .agg(
+                F.count_if(lo.isNotNull() & (F.col("value") < lo)).alias("below"),
+                F.sort_array(F.collect_list(F.when(inside, F.col("value")))).alias("vals"),
+            )
+            .collect()
+        )
+        for r in picked:
+            i = r["k"] - r["below"]
+            if not 0 <= i < len(r["vals"]):
+                raise ArithmeticError(f"quantile bracket missed rank {r['k']} of {r['column']}")
+            values[(r["column"], r["k"])] = r["vals"][i]
+    out = {}
+    for c in cols:
+        out[c] = {}
+        for q in probs:
+            if (c, q) not in needed:
+                out[c][q] = None
+                continue
+            pos = needed[(c, q)]
+            k0, k1 = int(np.floor(pos)), int(np.ceil(pos))
+            v0, v1 = values[(c, k0)], values[(c, k1)]
+            out[c][q] = v0 + (pos - k0) * (v1 - v0)
+    return out
+
+
 def quartiles(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """q1, median, q3 of each column, with IQR fences.
 
-    ``exact`` uses linear interpolation between order statistics (position
-    (n - 1) q); otherwise ``percentile_approx`` with the given accuracy.
+    ``exact`` interpolates between order statistics at position (n - 1) q
+    (see :func:`exact_quantiles`); otherwise ``percentile_approx`` with the
+    given accuracy.
     """
-    structs = []
-    for c in cols:
-        x = _q(c).cast("double")
-        if exact:
-            qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
+    if exact:
+        counts = df.agg(*[F.count(_q(c)).alias(c) for c in cols]).first()
+        qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+        rows = [(c, int(counts[c]), qs[c][0.25], qs[c][0.5], qs[c][0.75]) for c in cols]
+        out = df.sparkSession.createDataFrame(rows, "column string, n bigint, q1 double, median double, q3 double")
+        q1, med, q3 = F.col("q1"), F.col("median"), F.col("q3")
+    else:
+        structs = []
+        for c in cols:
+            x = _q(c).cast("double")
             qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-        structs.append(F.struct(F.lit(c).alias("column"), F.count(x).alias("n"), qs.alias("qs")))
-    out = df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
-    q1, med, q3 = F.col("qs")[0], F.col("qs")[1], F.col("qs")[2]
+            structs.append(F.struct(F.lit(c).alias("column"), F.count(x).alias("n"), qs.alias("qs")))
+        out = df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+        q1, med, q3 = F.col("qs")[0], F.col("qs")[1], F.col("qs")[2]
     iqr = q3 - q1
     return out.select(
         "column",

@@ -179,3 +179,14 @@ def sample_rows(df: DataFrame, group_cols: list[str], key_cols: list[str], n: in
     hashed = df.withColumn("__h", portable_hash(seed, *key_cols))
     ranked = hash_rank(hashed, group_cols, "__h", key_cols, rank_col="__pos")
     return ranked.filter(F.col("__pos") <= n).drop("__h", "__pos")
+
+
+def union_labelled(negatives: DataFrame, positives: DataFrame, label_col: str = "label") -> DataFrame:
+    """Stack negative rows (label 0) and positive rows (label 1) by column name."""
+    return negatives.withColumn(label_col, F.lit(0)).unionByName(positives.withColumn(label_col, F.lit(1)))
+
+
+def append_rows(target: DataFrame, pool: DataFrame, picked_keys: DataFrame, key_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Move the pool rows named by ``picked_keys`` into ``target``; returns (new target, new pool)."""
+    moved = pool.join(picked_keys.select(*key_cols), key_cols, "left_semi")
+    return target.unionByName(moved), pool.join(picked_keys.select(*key_cols), key_cols, "left_anti")

@@ -8,7 +8,7 @@ from tests.oracle import duck_rows
 
 
 def _brute_force_decode(d):
-    """Decode the IDX rows in plain Python, as a reference."""
+    """Decode the IDX rows in plain Python, as an independent check."""
     _, files = duck_rows(d, "SELECT file_id, split, kind, batch_no, content FROM idx_files")
     uniq = {}
     for fid, split, kind, b, content in sorted(files):
