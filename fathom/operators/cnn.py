@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.session import ship_package
+
 SHAPES = [
     ("c1w", (10, 1, 3, 3)), ("c1b", (10,)),
     ("c2w", (5, 10, 3, 3)), ("c2b", (5,)),
@@ -181,6 +183,7 @@ def train_round(
 ):
     """One epoch of federated averaging over n rows; returns (averaged weights, mean training loss per image)."""
     spark = rows.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(flat)
     shards = max(1, int(np.ceil(n / shard_rows)))
 
@@ -201,6 +204,7 @@ def train_round(
 
 def evaluate(rows: DataFrame, flat: np.ndarray):
     """(mean cross-entropy, accuracy) of the weights on the rows; one scan."""
+    ship_package(rows.sparkSession)
     bc = rows.sparkSession.sparkContext.broadcast(flat)
 
     def fn(batches):
@@ -224,6 +228,7 @@ def evaluate(rows: DataFrame, flat: np.ndarray):
 
 def predict(rows: DataFrame, flat: np.ndarray, key_cols: list[str]) -> DataFrame:
     """Index of the largest class score of every row (ties to the lower index)."""
+    ship_package(rows.sparkSession)
     bc = rows.sparkSession.sparkContext.broadcast(flat)
     fields = ", ".join(f"{k} {t}" for k, t in rows.select(*key_cols).dtypes)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``fathom`` package importable by Python workers on every executor.
+
+    Jobs that run pandas or NumPy code inside tasks pickle references to this
+    package. The package is zipped once per Spark context into the shared
+    checkpoint folder and added with ``addPyFile``, the standard way to ship
+    Python code to a cluster.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(ensure_checkpoint_dir(spark), f"pyfiles-{key}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "fathom"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="fathom")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -13,9 +13,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from fathom.session import ship_package
+
 
 def read_npy_rows(spark: SparkSession, path_glob: str) -> DataFrame:
     """One row per matrix row: (path, row_idx, values). A vector gives one value per row."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
 
     def parse(batches):
