@@ -352,7 +352,7 @@ def model_table(spark: SparkSession, data_dir: str, null_threshold: float = 0.1)
     feats = [c for c in df.columns if c not in ("id", "group", "label")]
     text = [c for c in feats if dict(df.dtypes)[c] == "string"]
     numeric = [c for c in feats if c not in text]
-    return df, text, numeric
+    return df.cache(), text, numeric
 
 
 def fit_and_score(df: DataFrame, text: list[str], numeric: list[str], seed: int = 42, test_fraction: float = 0.2):
