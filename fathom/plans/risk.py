@@ -121,11 +121,30 @@ def risk_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile(risk_rows(spark, data_dir), threshold=0.1)
 
 
+def _risk_columns() -> list[tuple[str, str]]:
+    return [tuple(part.strip().split(" ", 1)) for part in RISK_SCHEMA_DDL.split(",")]
+
+
+RISK_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(*) - count("{c}") AS nulls, CAST(count(*) - count("{c}") AS DOUBLE) / count(*) AS share,
+  CAST(count(*) - count("{c}") AS DOUBLE) / count(*) > 0.1 AS dropped FROM risk_assessments"""
+    for c, _ in _risk_columns()
+)
+
+
 def risk_uninformative_columns(spark: SparkSession, data_dir: str, identifier_ratio: float = 0.95) -> DataFrame:
     """Constant columns and identifier-like columns (nearly one distinct value per row)."""
     return profile.distinct_profile(risk_rows(spark, data_dir), identifier_ratio=identifier_ratio)
 
 
+RISK_UNINFORMATIVE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count("{c}") AS non_null, count(DISTINCT "{c}") AS distinct_values,
+  CASE WHEN count(DISTINCT "{c}") <= 1 THEN 'constant' WHEN count(DISTINCT "{c}") >= 0.95 * count("{c}") THEN 'identifier'
+  ELSE 'keep' END AS verdict FROM risk_assessments"""
+    for c, _ in _risk_columns()
+)
+
+
 def risk_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type, whether it is text, and whether its name names a date part."""
     schema = risk_rows(spark, data_dir).schema
@@ -149,6 +168,23 @@ def risk_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("id", "column", F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))
 
 
+def _date_sql(expr: str) -> str:
+    return f"coalesce(try_strptime(trim({expr}), '%Y-%m-%d %H:%M:%S'), try_strptime(trim({expr}), '%Y-%m-%d'))"
+
+
+_TEXT_COLUMNS = [c for c, t in _risk_columns() if t == "string"]
+
+RISK_DATE_PARTS_SQL = f"""
+WITH f AS (
+  SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_date_sql(c)} IS NULL) AS {c}_bad, count({c}) AS {c}_n" for c in _TEXT_COLUMNS)}
+  FROM risk_assessments
+), long AS (
+  {" UNION ALL ".join(f"SELECT id, '{c}' AS col, {c} AS v FROM risk_assessments, f WHERE {c} IS NOT NULL AND f.{c}_bad = 0 AND f.{c}_n > 0" for c in _TEXT_COLUMNS)}
+)
+SELECT id, col AS "column", CAST(month({_date_sql("v")}) AS INTEGER) AS month, CAST(day({_date_sql("v")}) AS INTEGER) AS day FROM long
+"""
+
+
 def risk_score_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary label of every row: High is 1, Low and Medium are 0, else null."""
     df = risk_rows(spark, data_dir)

@@ -90,3 +90,17 @@ def test_fairness_audit_rates_in_range(spark, sf001):
     rb = R.risk_rebalanced_audit(spark, sf001).collect()
     bal = [r for r in rb if r.variant == "balanced"]
     assert bal and {r.variant for r in rb} == {"all", "balanced"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("risk_null_profile", R.RISK_NULL_PROFILE_SQL),
+        ("risk_uninformative_columns", R.RISK_UNINFORMATIVE_COLUMNS_SQL),
+        ("risk_date_parts", R.RISK_DATE_PARTS_SQL),
+    ],
+)
+def test_profiles_match_sql(spark, request, folder, name, sql):
+    d = request.getfixturevalue(folder)
+    assert_matches(getattr(R, name)(spark, d), d, sql)
