@@ -81,25 +81,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
             lo = approx.get(lo_q) if lo_q > 0.0 else None
             hi = approx.get(hi_q) if hi_q < 1.0 else None
             brackets.append((c, k, lo, hi))
-    values = {}
-    if brackets:
-        table = df.sparkSession.createDataFrame(brackets, "column string, k long, lo double, hi double")
-        lo, hi = F.col("lo"), F.col("hi")
-        inside = (lo.isNull() | (F.col("value") >= lo)) & (hi.isNull() | (F.col("value") <= hi))
-        picked = (
-            long.join(F.broadcast(table), "column")
-            .groupBy("column", "k")
-            .agg(
-                F.count_if(lo.isNotNull() & (F.col("value") < lo)).alias("below"),
-                F.sort_array(F.collect_list(F.when(inside, F.col("value")))).alias("vals"),
-            )
-            .collect()
-        )
-        for r in picked:
-            i = r["k"] - r["below"]
-            if not 0 <= i < len(r["vals"]):
-                raise ArithmeticError(f"quantile bracket missed rank {r['k']} of {r['column']}")
-            values[(r["column"], r["k"])] = r["vals"][i]
+    values = _select_in_brackets(long, brackets, accuracy, df.sparkSession)
     out = {}
     for c in cols:
         out[c] = {}
@@ -114,6 +96,79 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
     return out
 
 
+# Most values one task may gather to pick an order statistic.
+MAX_BRACKET_VALUES = 200_000
+
+
+def _select_in_brackets(long: DataFrame, brackets: list, accuracy: int, spark) -> dict:
+    """The k-th smallest value (0-based) of each (column, k) given a bracket [lo, hi] holding it.
+
+    Brackets wider than MAX_BRACKET_VALUES are narrowed first by another
+    approximate sketch over the values inside them, so the final gathering
+    step holds a bounded number of values per task.
+    """
+    eps = 2.0 / accuracy
+    todo = {(c, k): (lo, hi) for c, k, lo, hi in brackets}
+    values = {}
+    for attempt in range(6):
+        if not todo:
+            break
+        table = spark.createDataFrame([(c, k, lo, hi) for (c, k), (lo, hi) in todo.items()], "column string, k long, lo double, hi double")
+        lo, hi = F.col("lo"), F.col("hi")
+        inside = (lo.isNull() | (F.col("value") >= lo)) & (hi.isNull() | (F.col("value") <= hi))
+        joined = long.join(F.broadcast(table), "column")
+        sizes = joined.groupBy("column", "k").agg(
+            F.count_if(lo.isNotNull() & (F.col("value") < lo)).alias("below"), F.count_if(inside).alias("inside")
+        ).collect()
+        wide = {}
+        narrow = {}
+        for r in sizes:
+            key = (r["column"], r["k"])
+            rel = r["k"] - r["below"]
+            if not 0 <= rel < r["inside"]:
+                raise ArithmeticError(f"quantile bracket missed rank {r['k']} of {r['column']}")
+            b_lo, b_hi = todo[key]
+            if b_lo is not None and b_lo == b_hi:
+                values[key] = b_lo
+            elif r["inside"] > MAX_BRACKET_VALUES and attempt < 5:
+                wide[key] = (rel, r["inside"])
+            else:
+                narrow[key] = (rel, r["inside"])
+        if narrow:
+            keys = spark.createDataFrame([(c, k) for c, k in narrow], "column string, k long")
+            picked = (
+                joined.join(F.broadcast(keys), ["column", "k"])
+                .filter(inside)
+                .groupBy("column", "k")
+                .agg(F.sort_array(F.collect_list("value")).alias("vals"))
+                .collect()
+            )
+            for r in picked:
+                key = (r["column"], r["k"])
+                values[key] = r["vals"][narrow[key][0]]
+        if not wide:
+            break
+        grid = [i / 1000.0 for i in range(1001)]
+        keys = spark.createDataFrame([(c, k) for c, k in wide], "column string, k long")
+        rows = (
+            joined.join(F.broadcast(keys), ["column", "k"])
+            .filter(inside)
+            .groupBy("column", "k")
+            .agg(F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), accuracy).alias("qs"))
+            .collect()
+        )
+        new = {}
+        for r in rows:
+            key = (r["column"], r["k"])
+            rel, n_in = wide[key]
+            lo_t, hi_t = rel / n_in - eps, (rel + 1) / n_in + eps
+            lo_v = max((v for g, v in zip(grid, r["qs"]) if g <= lo_t), default=None) if lo_t > 0 else None
+            hi_v = min((v for g, v in zip(grid, r["qs"]) if g >= hi_t), default=None) if hi_t < 1 else None
+            new[key] = (todo[key][0] if lo_v is None else lo_v, todo[key][1] if hi_v is None else hi_v)
+        todo = new
+    return values
+
+
 def quartiles(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """q1, median, q3 of each column, with IQR fences.
 

@@ -43,3 +43,18 @@ def test_positional_rank_many_buckets(spark):
         rows.sort(key=lambda r: (r.h, r.id))
         assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
         assert all(r.n == len(rows) for r in rows)
+
+
+def test_exact_quantiles_with_narrowing(spark, monkeypatch):
+    import numpy as np
+
+    from fathom.operators import profile
+
+    rng = np.random.default_rng(4)
+    # made-up values: a heavy repeated value and a long tail
+    vals = np.concatenate([rng.normal(0, 1, 3000), np.full(1500, 2.5), rng.exponential(5, 500)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    monkeypatch.setattr(profile, "MAX_BRACKET_VALUES", 20)
+    got = profile.exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.75, 0.999], accuracy=200)
+    for q, v in got["x"].items():
+        assert v == np.quantile(vals, q)
