@@ -218,15 +218,24 @@ def null_profile(df: DataFrame, cols: list[str] | None = None, threshold: float
     )
 
 
-def distinct_profile(df: DataFrame, cols: list[str] | None = None, identifier_ratio: float = 0.95) -> DataFrame:
-    """Non-null and exact distinct counts per column, with a verdict.
+def distinct_profile(
+    df: DataFrame, cols: list[str] | None = None, identifier_ratio: float = 0.95, approximate: bool = False
+) -> DataFrame:
+    """Non-null and distinct counts per column, with a verdict.
 
     'constant' when at most one distinct value, 'identifier' when the distinct
     count reaches ``identifier_ratio`` of the non-null rows, else 'keep'.
+    Exact distinct counts shuffle every column's distinct values once;
+    ``approximate`` uses HyperLogLog sketches (about 1% error) whose size does
+    not grow with the data.
     """
     cols = cols or df.columns
+
+    def distinct(c):
+        return F.approx_count_distinct(_q(c), 0.01) if approximate else F.count_distinct(_q(c))
+
     structs = [
-        F.struct(F.lit(c).alias("column"), F.count(_q(c)).alias("non_null"), F.count_distinct(_q(c)).alias("distinct_values"))
+        F.struct(F.lit(c).alias("column"), F.count(_q(c)).alias("non_null"), distinct(c).alias("distinct_values"))
         for c in cols
     ]
     out = df.agg(F.array(*structs).alias("s")).select(F.inline("s"))

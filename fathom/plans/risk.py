@@ -277,6 +277,21 @@ def risk_stratified_split(spark: SparkSession, data_dir: str, seed: int = 42, te
     return stratified_split(df, "score", ["id"], seed, [("test", test_fraction)])
 
 
+RISK_STRATIFIED_SPLIT_SQL = f"""
+WITH l AS (
+  SELECT id, CAST({_SCORE_SQL} AS INTEGER) AS score FROM risk_assessments WHERE {_SCORE_SQL} IS NOT NULL
+), c AS (SELECT score, count(*) AS n_c FROM l GROUP BY score),
+t AS (SELECT sum(n_c) AS n, (sum(n_c) + 4) // 5 AS take FROM c),
+q AS (SELECT c.score, t.take * c.n_c // t.n AS base, (t.take * c.n_c) % t.n AS rem, t.take FROM c, t),
+q2 AS (SELECT *, take - sum(base) OVER () AS leftover, row_number() OVER (ORDER BY rem DESC, score) AS rr FROM q),
+quota AS (SELECT score, base + CASE WHEN rr <= leftover THEN 1 ELSE 0 END AS quota FROM q2),
+r AS (
+  SELECT id, score, row_number() OVER (PARTITION BY score ORDER BY md5(concat_ws(':', '42', CAST(id AS VARCHAR))), id) AS pos FROM l
+)
+SELECT r.id, r.score, CASE WHEN r.pos <= quota.quota THEN 'test' ELSE 'train' END AS split FROM r JOIN quota USING (score)
+"""
+
+
 def risk_balance_groups(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every race group downsampled to the smallest group's size, keeping its high-risk share."""
     df = _labelled(risk_rows(spark, data_dir)).filter(F.col("score").isNotNull())

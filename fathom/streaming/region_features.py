@@ -3,9 +3,10 @@
 The samples are a fixed table. Each micro-batch appends its new readings
 (not seen in earlier batches) to a reading log, finds the samples whose
 look-back window holds one of them (a bucketed range join), and recomputes
-those samples' features from all logged readings. Results are versions keyed
-by the batch id; the current features of a sample are its latest version, so
-late readings update (upsert) exactly the samples they touch.
+those samples' features from the logged readings of their regions only.
+Results are versions keyed by the batch id; the current features of a sample
+are its latest version, so late readings update (upsert) exactly the samples
+they touch.
 """
 
 from __future__ import annotations
@@ -50,7 +51,9 @@ def start_region_features(spark: SparkSession, samples: DataFrame, source: str,
         hit = events_near_readings(events, new_rd, "harp_id", "__tp", "__tr", lo_hours=24, hi_hours=49)
         touched = hit.filter(F.col("__tr").isNotNull()).select("sample_id").distinct()
         affected = samples.join(touched, "sample_id", "left_semi")
-        write_batch(_features(affected, logged, spark), feat_path, batch_id)
+        regions = affected.select(F.col("event.harp_id").alias("harp_id")).distinct()
+        relevant = logged.join(regions, "harp_id", "left_semi")
+        write_batch(_features(affected, relevant, spark), feat_path, batch_id)
 
     return run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "checkpoint"))
 

@@ -104,3 +104,9 @@ def test_fairness_audit_rates_in_range(spark, sf001):
 def test_profiles_match_sql(spark, request, folder, name, sql):
     d = request.getfixturevalue(folder)
     assert_matches(getattr(R, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stratified_split_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches(R.risk_stratified_split(spark, d), d, R.RISK_STRATIFIED_SPLIT_SQL)
