@@ -299,6 +299,23 @@ def risk_balance_groups(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     return balance_groups(df, "race", "score", ["id"], seed).select("id", "race", "score")
 
 
+RISK_BALANCE_GROUPS_SQL = f"""
+WITH l AS (
+  SELECT id, trim(race) AS race, CAST({_SCORE_SQL} AS INTEGER) AS score FROM risk_assessments WHERE {_SCORE_SQL} IS NOT NULL
+), c AS (SELECT race, score, count(*) AS n_c, sum(count(*)) OVER (PARTITION BY race) AS s FROM l GROUP BY race, score),
+m AS (SELECT min(s) AS m FROM c),
+a AS (SELECT c.*, m.m * c.n_c // c.s AS base, (m.m * c.n_c) % c.s AS rem, m.m FROM c, m),
+b AS (SELECT *, m - sum(base) OVER (PARTITION BY race) AS leftover,
+  row_number() OVER (PARTITION BY race ORDER BY rem DESC, score) AS rr FROM a),
+q AS (SELECT race, score, base + CASE WHEN rr <= leftover THEN 1 ELSE 0 END AS quota FROM b),
+r AS (
+  SELECT id, race, score,
+    row_number() OVER (PARTITION BY race, score ORDER BY md5(concat_ws(':', '42', CAST(id AS VARCHAR))), id) AS pos FROM l
+)
+SELECT r.id, r.race, r.score FROM r JOIN q USING (race, score) WHERE r.pos <= q.quota
+"""
+
+
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(truth, predicted, group) pairs: re-offence against the high-risk score."""
     df = risk_rows(spark, data_dir)

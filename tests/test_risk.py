@@ -110,3 +110,9 @@ def test_profiles_match_sql(spark, request, folder, name, sql):
 def test_stratified_split_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches(R.risk_stratified_split(spark, d), d, R.RISK_STRATIFIED_SPLIT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_balance_groups_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches(R.risk_balance_groups(spark, d), d, R.RISK_BALANCE_GROUPS_SQL)
