@@ -23,6 +23,10 @@ from fathom.streaming.common import latest_version, read_batches, run_available,
 from fathom.streaming.harp_dedup import READING_SCHEMA
 
 FEATURE_SCHEMA = "sample_id bigint, main_timechange array<double>, historical array<double>, maxmin array<double>"
+# The reading log is partitioned by harp_id modulo this many buckets, so a batch reads only the
+# buckets of the regions it touches.
+REGION_BUCKETS = 256
+LOG_SCHEMA = READING_SCHEMA + ", region_bucket int"
 
 
 def _features(samples: DataFrame, readings: DataFrame, spark: SparkSession) -> DataFrame:
@@ -41,19 +45,24 @@ def start_region_features(spark: SparkSession, samples: DataFrame, source: str,
     events = samples.select("sample_id", F.col("event.harp_id").alias("harp_id"), micros(F.col("event.t_peak")).alias("__tp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, log_path, READING_SCHEMA, before=batch_id).select("reading_id")
+        earlier = read_batches(spark, log_path, LOG_SCHEMA, before=batch_id).select("reading_id")
         fresh = batch.dropDuplicates(["reading_id"]).join(earlier, "reading_id", "left_anti")
-        write_batch(fresh, log_path, batch_id)
-        logged = read_batches(spark, log_path, READING_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        new_rd = read_batches(spark, log_path, READING_SCHEMA).filter(F.col("batch_id") == batch_id).select(
-            "harp_id", micros(F.col("t_rec")).alias("__tr")
-        )
+        fresh = fresh.withColumn("region_bucket", F.pmod(F.col("harp_id"), F.lit(REGION_BUCKETS)).cast("int"))
+        write_batch(fresh, log_path, batch_id, partition_by="region_bucket")
+        log = read_batches(spark, log_path, LOG_SCHEMA)
+        new_rd = log.filter(F.col("batch_id") == batch_id).select("harp_id", micros(F.col("t_rec")).alias("__tr"))
         hit = events_near_readings(events, new_rd, "harp_id", "__tp", "__tr", lo_hours=24, hi_hours=49)
         touched = hit.filter(F.col("__tr").isNotNull()).select("sample_id").distinct()
-        affected = samples.join(touched, "sample_id", "left_semi")
+        affected = samples.join(touched, "sample_id", "left_semi").cache()
         regions = affected.select(F.col("event.harp_id").alias("harp_id")).distinct()
-        relevant = logged.join(regions, "harp_id", "left_semi")
+        buckets = [r[0] for r in regions.select(F.pmod("harp_id", F.lit(REGION_BUCKETS)).cast("int")).distinct().collect()]
+        relevant = (
+            log.filter((F.col("batch_id") <= batch_id) & F.col("region_bucket").isin(buckets))
+            .drop("batch_id", "region_bucket")
+            .join(regions, "harp_id", "left_semi")
+        )
         write_batch(_features(affected, relevant, spark), feat_path, batch_id)
+        affected.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "checkpoint"))
 
