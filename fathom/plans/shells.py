@@ -266,7 +266,7 @@ def _cv_table(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFram
 
 
 def cross_validate_shell_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, degree: int = 2):
-    """Per (setting, fold) validation RMSE in rings, and raw coefficients of each fit.
+    """Per (setting, fold) validation RMSE in rings and raw coefficients of each fit; also the total moments.
 
     One grouped aggregate gives the raw moments of every fold; a fold's training
     moments are the total minus the fold. Standardisation, descent, unscaling
@@ -299,7 +299,7 @@ def cross_validate_shell_regression(spark: SparkSession, data_dir: str, k: int =
             sse = sse_from_moments(valid, names, "rings", a, w)
             rmse = float(np.sqrt(max(sse, 0.0) / valid.n)) if np.isfinite(sse) and valid.n > 0 else float("nan")
             results.append((si, rate, steps, fold, int(valid.n), rmse, a, w))
-    return results, names
+    return results, names, total
 
 
 def shell_age_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -308,7 +308,7 @@ def shell_age_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, seed
     Rows are (setting, fold) with the validation RMSE in rings; mean_rmse is the
     setting's mean over folds and is_best marks the lowest (ties to the lower setting).
     """
-    results, _ = cross_validate_shell_regression(spark, data_dir, k, seed)
+    results, _, _ = cross_validate_shell_regression(spark, data_dir, k, seed)
     means: dict = {}
     for si, _, _, _, _, rmse, _, _ in results:
         means.setdefault(si, []).append(rmse)
@@ -327,16 +327,26 @@ def shell_age_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, seed
     )
 
 
-def write_shell_cv_results(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5, seed: int = 42) -> None:
-    """Write per-fold scores and the chosen setting's raw-unit coefficients (mean over its folds' fits)."""
+def shell_cv_coefficients(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Raw-unit coefficients of the chosen descent setting, refitted on all cleaned rows.
+
+    The refit reuses the moments of the cross-validation scan (their total), so
+    it costs no further pass over the data.
+    """
     scores = shell_age_cv_regression(spark, data_dir, k, seed)
-    scores.write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
-    results, names = cross_validate_shell_regression(spark, data_dir, k, seed)
-    best = scores.filter("is_best").select("setting").first()
-    if best is None:
-        return
-    fits = [r for r in results if r[0] == best[0]]
-    a = float(np.mean([r[6] for r in fits]))
-    w = np.mean([r[7] for r in fits], axis=0)
-    rows = [("intercept", a)] + [(n, float(v)) for n, v in zip(names, w)]
-    spark.createDataFrame(rows, "term string, coefficient double").write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    best = scores.filter("is_best").select("setting", "learning_rate", "steps").first()
+    _, names, total = cross_validate_shell_regression(spark, data_dir, k, seed)
+    if best is None or total is None:
+        return spark.createDataFrame([], "term string, coefficient double")
+    G, c, _, mx, sx, my, sy = standardized_system(total, names, "rings")
+    start = np.random.default_rng((seed, best["setting"])).standard_normal(len(names) + 1)
+    beta = gradient_descent(G, c, start, best["learning_rate"], best["steps"])
+    a, w = unscale(beta, mx, sx, my, sy)
+    rows = [("intercept", float(a))] + [(n, float(v)) for n, v in zip(names, w)]
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def write_shell_cv_results(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5, seed: int = 42) -> None:
+    """Write per-fold scores and the chosen setting's coefficients in raw units."""
+    shell_age_cv_regression(spark, data_dir, k, seed).write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
+    shell_cv_coefficients(spark, data_dir, k, seed).write.mode("overwrite").parquet(f"{out_dir}/coefficients")

@@ -90,3 +90,9 @@ def test_cnn_runs(spark, odd):
     assert all(r.train_loss >= 0 and r.valid_loss >= 0 and 0 <= r.valid_accuracy <= 1 for r in hist)
     scored = C.clothing_cnn_test_scoring(spark, odd, epochs=2).collect()
     assert scored and all(r.correct == (r.predicted == r.label) for r in scored)
+
+
+def test_confusion_matrix_complete(spark, odd):
+    cells = C.clothing_confusion_matrix(spark, odd, epochs=2).collect()
+    assert len(cells) == 100
+    assert sum(r["count"] for r in cells) == C.ingest_idx_images(spark, odd).filter("split = 'test'").count()

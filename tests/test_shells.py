@@ -90,3 +90,14 @@ def test_cv_regression_shape(spark, sf001):
     assert sizes[-1] - sizes[0] <= 1 and n_total > 0
     best = [r for r in rows if r.is_best][0]
     assert best.mean_rmse < 3.5
+
+
+def test_cv_coefficients_predict_rings(spark, sf001):
+    coefs = {r.term: r.coefficient for r in S.shell_cv_coefficients(spark, sf001).collect()}
+    assert "intercept" in coefs and len(coefs) == 13
+    rows = S._cv_table(spark, sf001, 5, 42).select(*S.POLY_MEASURES, "rings").collect()
+    a = np.array([tuple(r) for r in rows], dtype=float)
+    X = np.column_stack([a[:, :6], a[:, :6] ** 2])
+    pred = coefs["intercept"] + X @ np.array([coefs[n] for n in list(coefs)[1:]])
+    best = [r for r in S.shell_age_cv_regression(spark, sf001).collect() if r.is_best][0]
+    assert np.sqrt(np.mean((pred - a[:, 6]) ** 2)) < best.mean_rmse * 1.2
