@@ -41,3 +41,24 @@ def test_npy_round_trip(spark, sf001, tmp_path):
     hh = sorted((r.row_idx, r.values) for r in got if r.path.endswith("historical.npy"))
     assert np.allclose(np.array([v for _, v in mm], dtype=float), m, equal_nan=True)
     assert np.allclose(np.array([v[0] for _, v in hh], dtype=float), h, equal_nan=True)
+
+
+def test_npy_feature_folders_round_trip(spark, sf001, tmp_path):
+    from fathom.sources.npy import read_npy_feature_sets
+
+    rows = read_table(spark, sf001, "flare_samples").orderBy("sample_id").collect()
+    expected = {}
+    for ds in {r.dataset for r in rows}:
+        folder = tmp_path / f"data-{ds}"
+        folder.mkdir()
+        for cls, lab in (("pos", 1), ("neg", 0)):
+            part = [r for r in rows if r.dataset == ds and r.polarity == cls]
+            for block in ("main_timechange", "historical", "maxmin"):
+                m = np.array([r[block] for r in part], dtype=float)
+                np.save(folder / f"{cls}_features_{block}.npy", m)
+                for i, v in enumerate(m):
+                    expected[(ds, lab, block, i)] = v
+    got = read_npy_feature_sets(spark, str(tmp_path)).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        assert np.allclose(np.array(r["values"], dtype=float), expected[(r.dataset, r.label, r.block, r.row_idx)], equal_nan=True)
