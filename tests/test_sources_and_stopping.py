@@ -10,6 +10,7 @@ from fathom.sources.tables import read_table
 
 
 def test_early_stop_worked_case(spark):
+    # made-up loss curves
     losses = spark.createDataFrame([(1, 1.0), (2, 0.8), (3, 0.795), (4, 0.794)], "step long, loss double")
     assert early_stop_step(losses, [], "step", "loss", patience=2, window=1, threshold=0.01).first().stopped_at == 4
     none = spark.createDataFrame([(1, 1.0), (2, 0.5), (3, 0.2)], "step long, loss double")

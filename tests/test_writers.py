@@ -39,3 +39,25 @@ def test_risk_and_biopsy_writers(spark, odd, tmp_path):
     good = spark.read.parquet(str(tmp_path / "bio" / "biopsies")).count()
     bad = spark.read.parquet(str(tmp_path / "bio" / "quarantine")).count()
     assert good + bad == spark.read.parquet(os.path.join(odd, "biopsies.parquet")).count()
+
+
+def test_model_savers(spark, sf001, tmp_path):
+    from fathom.plans import flare_models
+
+    out = str(tmp_path / "kernel")
+    flare_models.save_kernel_models(spark, sf001, out)
+    flare_models.save_kernel_models(spark, sf001, out)
+    saved = spark.read.parquet(out)
+    assert saved.select("dataset").distinct().count() == saved.count()
+    tumours.write_sgd_losses(spark, sf001, str(tmp_path / "sgd"))
+    losses = spark.read.parquet(str(tmp_path / "sgd")).orderBy("step").collect()
+    assert losses[0].step == 0 and len({r.stopped_at for r in losses}) == 1
+
+
+def test_grid_winner_saved(spark, sf001, tmp_path):
+    from fathom.plans import flare_models
+
+    out = str(tmp_path / "grid")
+    flare_models.save_grid_winner(spark, sf001, out)
+    saved = spark.read.parquet(out).collect()
+    assert saved and all(len(r.beta) == r.n_features + 1 and r.gamma > 0 for r in saved)
