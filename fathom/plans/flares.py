@@ -215,6 +215,31 @@ def flare_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("sample_id", "dataset", F.col("label").cast("int"), *ARRAYS)
 
 
+def _scaled_array_sql(arr: str) -> str:
+    return f"""(
+  SELECT e.sample_id, list(CASE WHEN b.hi = b.lo THEN 0.0 ELSE (e.v - b.lo) / (b.hi - b.lo) END ORDER BY e.i) AS {arr}
+  FROM (SELECT sample_id, dataset, unnest({arr}) AS v, generate_subscripts({arr}, 1) AS i FROM c) e
+  JOIN (
+    SELECT dataset, i, min(v) AS lo, max(v) AS hi
+    FROM (SELECT dataset, unnest({arr}) AS v, generate_subscripts({arr}, 1) AS i FROM c) GROUP BY dataset, i
+  ) b ON b.dataset = e.dataset AND b.i = e.i
+  GROUP BY e.sample_id
+) {arr}_s"""
+
+
+FLARE_MINMAX_SCALE_SQL = f"""
+WITH c AS (
+  SELECT sample_id, dataset, CAST({_LABEL_SQL} AS INTEGER) AS label, main_timechange, historical, maxmin
+  FROM flare_samples WHERE {_LABEL_SQL} IS NOT NULL AND {_CLEAN_SQL}
+)
+SELECT c.sample_id, c.dataset, c.label, main_timechange_s.main_timechange, historical_s.historical, maxmin_s.maxmin
+FROM c
+JOIN {_scaled_array_sql("main_timechange")} USING (sample_id)
+JOIN {_scaled_array_sql("historical")} USING (sample_id)
+JOIN {_scaled_array_sql("maxmin")} USING (sample_id)
+"""
+
+
 def combine_flare_feature_sets(spark: SparkSession, data_dir: str, subset=None) -> DataFrame:
     """The chosen feature sets of each clean labelled sample, side by side in one array."""
     sets = parse_subset(subset)

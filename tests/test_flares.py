@@ -67,3 +67,9 @@ def test_quantiles_approx_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - math.ceil(q * r.n)) for k in ranks) <= 0.01 * r.n + 1
         assert r.p50 <= r.p90
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_minmax_scale_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches(FL.flare_minmax_scale(spark, d), d, FL.FLARE_MINMAX_SCALE_SQL)
