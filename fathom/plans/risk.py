@@ -102,6 +102,31 @@ def load_risk_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapsed.select("id", *others, F.col("copies").cast("long"))
 
 
+def _typed_sql(c: str, t: str) -> str:
+    if t != "string":
+        return f'"{c}"'
+    v = f"nullif(trim(\"{c}\"), '')"
+    if c in DATE_COLUMNS:
+        return f"CAST(try_strptime({v}, '%Y-%m-%d') AS DATE)"
+    if c in TIMESTAMP_COLUMNS:
+        return f"try_strptime({v}, '%Y-%m-%d %H:%M:%S')"
+    return v
+
+
+def _load_risk_sql() -> str:
+    cols = [tuple(part.strip().split(" ", 1)) for part in RISK_SCHEMA_DDL.split(",")]
+    others = [c for c, _ in cols if c != "id"]
+    typed = ", ".join(f"{_typed_sql(c, t)} AS \"{c}\"" for c, t in cols)
+    keys = ", ".join(f'"{c}"' for c in others)
+    return f"""
+WITH t AS (SELECT {typed} FROM risk_assessments)
+SELECT min(id) AS id, {keys}, count(*) AS copies FROM t GROUP BY ALL
+"""
+
+
+LOAD_RISK_ASSESSMENTS_SQL = _load_risk_sql()
+
+
 def risk_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date or timestamp column: non-empty values that failed to parse, and their share."""
     raw = read_table_with_schema(spark, data_dir, "risk_assessments", RISK_SCHEMA_DDL)
@@ -156,6 +181,16 @@ def risk_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column string, data_type string, is_text boolean, date_part_name boolean")
 
 
+RISK_COLUMNS_BY_TYPE_SQL = """
+SELECT column_name AS "column",
+  CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type,
+  column_type = 'VARCHAR' AS is_text,
+  regexp_matches(lower(column_name), 'year|month|day|hour') AS date_part_name
+FROM (DESCRIBE risk_assessments)
+"""
+
+
 def risk_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month and day of every non-null value of the text columns that hold only dates."""
     df = risk_rows(spark, data_dir)

@@ -116,3 +116,10 @@ def test_stratified_split_matches_sql(spark, request, folder):
 def test_balance_groups_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches(R.risk_balance_groups(spark, d), d, R.RISK_BALANCE_GROUPS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", [("load_risk_assessments", R.LOAD_RISK_ASSESSMENTS_SQL), ("risk_columns_by_type", R.RISK_COLUMNS_BY_TYPE_SQL)])
+def test_load_and_types_match_sql(spark, request, folder, name, sql):
+    d = request.getfixturevalue(folder)
+    assert_matches(getattr(R, name)(spark, d), d, sql)
