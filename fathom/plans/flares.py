@@ -137,6 +137,21 @@ _CLEAN_SQL = " AND ".join(
 )
 
 
+FLARE_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT sample_id, dataset, polarity,
+    CASE WHEN {_LABEL_SQL} IS NULL THEN 'unclassed'
+      WHEN coalesce(len(main_timechange) <> 90 OR len(maxmin) <> 18, true) THEN 'malformed'
+      WHEN NOT ({_CLEAN_SQL}) THEN 'non_finite' END AS reason
+  FROM flare_samples
+) WHERE reason IS NOT NULL
+"""
+
+FLARE_UNLISTED_COUNTS_SQL = f"""
+SELECT dataset, count(*) AS unlisted FROM ({UNORDERED_FLARE_SAMPLES_SQL}) GROUP BY dataset
+"""
+
+
 def flare_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative samples per dataset, their shares, and the minority class."""
     s = labelled_samples(spark, data_dir).filter(F.col("label").isNotNull())

@@ -141,6 +141,16 @@ def risk_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("share", F.coalesce(F.try_divide(F.col("failed").cast("double"), F.col("values")), F.lit(0.0)))
 
 
+RISK_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE nullif(trim({c}), '') IS NOT NULL) AS values,
+  count(*) FILTER (WHERE nullif(trim({c}), '') IS NOT NULL AND try_strptime(trim({c}), '{fmt}') IS NULL) AS failed,
+  coalesce(CAST(count(*) FILTER (WHERE nullif(trim({c}), '') IS NOT NULL AND try_strptime(trim({c}), '{fmt}') IS NULL) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE nullif(trim({c}), '') IS NOT NULL), 0), 0.0) AS share
+FROM risk_assessments"""
+    for c, fmt in [(c, "%Y-%m-%d") for c in DATE_COLUMNS] + [(c, "%Y-%m-%d %H:%M:%S") for c in TIMESTAMP_COLUMNS]
+)
+
+
 def risk_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and share of every column, flagging those above ten percent."""
     return profile.null_profile(risk_rows(spark, data_dir), threshold=0.1)

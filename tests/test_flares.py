@@ -73,3 +73,10 @@ def test_quantiles_approx_rank_error(spark, sf001):
 def test_minmax_scale_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches(FL.flare_minmax_scale(spark, d), d, FL.FLARE_MINMAX_SCALE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(FL.flare_quarantine, FL.FLARE_QUARANTINE_SQL), (FL.unlisted_counts, FL.FLARE_UNLISTED_COUNTS_SQL)])
+def test_quarantine_reports_match_sql(spark, request, folder, job, sql):
+    d = request.getfixturevalue(folder)
+    assert_matches(job(spark, d), d, sql)

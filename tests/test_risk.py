@@ -123,3 +123,9 @@ def test_balance_groups_matches_sql(spark, request, folder):
 def test_load_and_types_match_sql(spark, request, folder, name, sql):
     d = request.getfixturevalue(folder)
     assert_matches(getattr(R, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_parse_failures_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches(R.risk_parse_failures(spark, d), d, R.RISK_PARSE_FAILURES_SQL)
