@@ -2,9 +2,10 @@ import math
 import struct
 
 import numpy as np
+import pytest
 
 from fathom.plans import clothing as C
-from tests.oracle import duck_rows
+from tests.oracle import assert_matches, duck_rows
 
 
 def _brute_force_decode(d):
@@ -96,3 +97,21 @@ def test_confusion_matrix_complete(spark, odd):
     cells = C.clothing_confusion_matrix(spark, odd, epochs=2).collect()
     assert len(cells) == 100
     assert sum(r["count"] for r in cells) == C.ingest_idx_images(spark, odd).filter("split = 'test'").count()
+
+
+SQL_JOBS = [
+    ("ingest_idx_images", C.INGEST_IDX_IMAGES_SQL),
+    ("clothing_class_counts", C.CLOTHING_CLASS_COUNTS_SQL),
+    ("clothing_normalize_images", C.CLOTHING_NORMALIZE_IMAGES_SQL),
+    ("clothing_pixel_grid", C.CLOTHING_PIXEL_GRID_SQL),
+    ("clothing_flip_augment", C.CLOTHING_FLIP_AUGMENT_SQL),
+    ("clothing_sample_rows", C.CLOTHING_SAMPLE_ROWS_SQL),
+    ("clothing_stratified_split", C.CLOTHING_STRATIFIED_SPLIT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", SQL_JOBS)
+def test_matches_sql(spark, request, folder, name, sql):
+    d = request.getfixturevalue(folder)
+    assert_matches(getattr(C, name)(spark, d), d, sql)
