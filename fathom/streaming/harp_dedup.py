@@ -73,3 +73,12 @@ def stream_harp_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "harp_readings_dedup")
     start_harp_dedup(spark, table_glob(data_dir, "harp_readings"), out)
     return clean_readings(spark, out)
+
+
+STREAM_HARP_READINGS_DEDUP_SQL = f"""
+SELECT reading_id, harp_id, t_rec, {", ".join(f"CASE WHEN isfinite({m}) THEN {m} END AS {m}" for m in HARP_MEASURES)},
+  activity, quality, quality = 0 AS usable, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at) AS rn FROM harp_readings
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED)})
+WHERE rn = 1
+"""

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.plans.clothing import DECODED_IMAGES_CTE
 from fathom.sources.idx import decode_images, quarantine_files
 from fathom.streaming.common import latest_version, read_batches, run_available, run_folder, table_glob, write_batch
 
@@ -60,3 +61,8 @@ def stream_idx_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "idx_file_ingest")
     start_idx_ingest(spark, table_glob(data_dir, "idx_files"), out)
     return ingested_images(spark, out)
+
+
+STREAM_IDX_FILE_INGEST_SQL = f"""WITH {DECODED_IMAGES_CTE}
+SELECT split, batch_no, idx, label, pixels FROM img
+"""

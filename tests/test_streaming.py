@@ -1,12 +1,14 @@
 import os
 
 import duckdb
+import pytest
 
 from fathom.plans import clothing
 from fathom.plans import region_features as RF
 from fathom.sources.tables import read_table
 from fathom.streaming import harp_dedup, idx_ingest
 from fathom.streaming import region_features as SRF
+from tests.oracle import assert_matches
 
 
 def _write_chunks(data_dir, table, order_col, src, n_chunks):
@@ -75,3 +77,15 @@ def test_region_stream_matches_batch_rebuild(spark, odd, tmp_path):
     expected = RF.rebuild_flare_features(spark, odd).select("sample_id", "main_timechange", "historical", "maxmin")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (harp_dedup.stream_harp_readings_dedup, harp_dedup.STREAM_HARP_READINGS_DEDUP_SQL),
+        (idx_ingest.stream_idx_file_ingest, idx_ingest.STREAM_IDX_FILE_INGEST_SQL),
+        (SRF.stream_region_flare_features, SRF.STREAM_REGION_FLARE_FEATURES_SQL),
+    ],
+)
+def test_stream_results_match_sql(spark, odd, job, sql):
+    assert_matches(job(spark, odd), odd, sql)
