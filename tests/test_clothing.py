@@ -115,3 +115,9 @@ SQL_JOBS = [
 def test_matches_sql(spark, request, folder, name, sql):
     d = request.getfixturevalue(folder)
     assert_matches(getattr(C, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quarantine_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches(C.idx_file_quarantine(spark, d), d, C.IDX_FILE_QUARANTINE_SQL)
