@@ -32,8 +32,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket))))
+def buckets_for(n_rows: int, rows_per_bucket: int | None = None) -> int:
+    """Buckets so that a (group, bucket) window partition holds about ``rows_per_bucket`` rows."""
+    per = rows_per_bucket or ROWS_PER_BUCKET
+    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / per))))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:

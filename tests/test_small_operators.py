@@ -58,3 +58,25 @@ def test_exact_quantiles_with_narrowing(spark, monkeypatch):
     got = profile.exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.75, 0.999], accuracy=200)
     for q, v in got["x"].items():
         assert v == np.quantile(vals, q)
+
+
+def test_many_bucket_ranks_are_exact(spark, monkeypatch):
+    import numpy as np
+
+    from fathom.functions.hashing import portable_hash
+    from fathom.operators import ranking
+
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+    rng = np.random.default_rng(2)
+    # made-up rows: skewed order values with ties broken by key, three groups of unequal size
+    rows = [(int(i), int(i % 7 == 0) + int(i % 3 == 0), float(np.floor(rng.exponential(20)))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, g long, pos double")
+    got = ranking.order_rank(df, ["g"], "pos", ["id"], rank_col="r", size_col="n").collect()
+    for g in {r.g for r in got}:
+        sub = sorted((r for r in got if r.g == g), key=lambda r: (r.pos, r.id))
+        assert [r.r for r in sub] == list(range(1, len(sub) + 1)) and all(r.n == len(sub) for r in sub)
+    hashed = df.withColumn("h", portable_hash(1, F.col("id")))
+    got = ranking.hash_rank(hashed, ["g"], "h", ["id"], rank_col="r").collect()
+    for g in {r.g for r in got}:
+        sub = sorted((r for r in got if r.g == g), key=lambda r: (r.h, r.id))
+        assert [r.r for r in sub] == list(range(1, len(sub) + 1))
