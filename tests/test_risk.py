@@ -129,3 +129,12 @@ def test_load_and_types_match_sql(spark, request, folder, name, sql):
 def test_parse_failures_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches(R.risk_parse_failures(spark, d), d, R.RISK_PARSE_FAILURES_SQL)
+
+
+def test_large_table_fallbacks_give_same_results(spark, odd, monkeypatch):
+    from fathom.operators import encoding, ranking
+
+    monkeypatch.setattr(encoding, "MAP_LOOKUP_LIMIT", 1)
+    monkeypatch.setattr(ranking, "BROADCAST_ROW_LIMIT", 0)
+    assert_matches(R.risk_target_rank_encode(spark, odd), odd, R.RISK_TARGET_RANK_ENCODE_SQL)
+    assert_matches(R.risk_stratified_split(spark, odd), odd, R.RISK_STRATIFIED_SPLIT_SQL)
