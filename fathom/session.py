@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,8 +41,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins. Only when it is unset (a local run) is a
-    fresh folder made under the system temporary directory.
+    The cluster's setting always wins. Only a local session without the setting
+    gets a fresh folder under the system temporary directory; on a cluster a
+    missing setting is an error, because executors do not share local folders.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
@@ -51,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="fathom-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -64,19 +69,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make the ``fathom`` package importable by Python workers on every executor.
 
     Jobs that run pandas or NumPy code inside tasks pickle references to this
-    package. The package is zipped once per Spark context into the shared
-    checkpoint folder and added with ``addPyFile``, the standard way to ship
-    Python code to a cluster.
+    package. The package is zipped once per Spark context and added with
+    ``addPyFile``, from where the driver serves it to the executors.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(ensure_checkpoint_dir(spark), f"pyfiles-{key}")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "fathom"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="fathom")
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = os.path.realpath(tempfile.mkdtemp(prefix="fathom-code-"))
+    sc.addPyFile(shutil.make_archive(os.path.join(target, "fathom"), "zip", root_dir=root, base_dir="fathom"))
+    _SHIPPED.add(sc.applicationId)
