@@ -2,8 +2,10 @@
 
 Features describe how a text talks, not which documents it resembles: density of
 insults, how close they stand to a second-person pronoun, insults disguised with
-digits or symbols, capitals, and punctuation. The trees' raw margin becomes a
-probability by isotonic regression on labelled rows that the trees did not see.
+digits or symbols, capitals, and punctuation. A second lexicon is learned from
+the labelled sample, for languages and slang that the written one lacks. The
+trees' raw margin becomes a probability by isotonic regression on labelled rows
+that neither the trees nor the lexicon saw.
 """
 
 from __future__ import annotations
@@ -39,9 +41,12 @@ PRONOUNS = "you your yours yourself u ur du dich dir dein deine ihr euch tu te t
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
 NEAR_WORDS = 5
+#: The learned lexicon holds at most so many words, each in so many toxic texts and so many times likelier there.
+LEARNED_WORDS, LEAST_TEXTS, LEAST_RATIO = 300, 3, 10
 FEATURES = [
     "insult_density", "any_insult", "distinct_insults", "insult_near_pronoun", "disguised_insults",
     "capital_rate", "shouted_rate", "exclamation_rate", "punctuation_rate", "symbol_rate", "digit_rate", "log_words",
+    "learned_density", "learned_distinct",
 ]
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -71,8 +76,21 @@ def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
 
-def text_features(column: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` per text; null and empty texts give zeros."""
+def _distinct_per_text(words: np.ndarray, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, word) pairs among the words at the given places."""
+    owner = np.searchsorted(first, at, "right") - 1
+    order = np.lexsort((words[at], owner))
+    owner, word = owner[order], words[at][order]
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])
+    return owner[new], word[new]
+
+
+def text_features(column: pa.Array, learned: np.ndarray) -> np.ndarray:
+    """One row of ``FEATURES`` per text; null and empty texts give zeros.
+
+    ``learned`` holds the sorted word hashes of the learned lexicon.
+    """
     insults, pronouns = _hashes(INSULTS), _hashes(PRONOUNS)
     data, bounds = text_bytes(column)
     n_bytes = np.maximum(1, np.diff(bounds))
@@ -88,9 +106,9 @@ def text_features(column: pa.Array) -> np.ndarray:
         for k in (np.maximum(place - 1, 0), np.minimum(place, len(you) - 1)):
             same = np.searchsorted(first, you[k], "right") == np.searchsorted(first, at, "right")
             near[at[same & (np.abs(you[k] - at) <= NEAR_WORDS)]] = True
-    owner = np.searchsorted(first, at, "right") - 1
-    pairs = np.unique(np.stack([owner.astype(np.uint64), plain[at]], axis=1), axis=0) if len(at) else np.zeros((0, 2), np.uint64)
-    distinct = np.bincount(pairs[:, 0].astype(np.int64), minlength=len(column))
+    distinct = np.bincount(_distinct_per_text(plain, at, first)[0], minlength=len(column))
+    known = np.flatnonzero(np.isin(plain, learned))
+    n_learned = np.bincount(_distinct_per_text(plain, known, first)[0], minlength=len(column))
     capital = (data >= 65) & (data <= 90)
     shouted = capital[1:] & capital[:-1]
     marks = {
@@ -105,24 +123,44 @@ def text_features(column: pa.Array) -> np.ndarray:
             np.maximum(0, _per_text(np.isin(decoded, insults), first_decoded) - hits),
             _per_text(capital, bounds) / n_bytes, _per_text(np.append(shouted, False)[: len(data)], bounds) / n_bytes,
             *(_per_text(flags, bounds) / n_bytes for flags in marks.values()), np.log1p(n_words),
+            np.bincount(np.searchsorted(first, known, "right") - 1, minlength=len(column)) / np.maximum(1, n_words), n_learned,
         ],
         axis=1,
     ).astype(np.float64)
 
 
-def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of (text, label) rows, in how many toxic and clean texts each word occurs, by batch."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            columns = text_features(part.column(0)).T
-            yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, columns)], names=["id", *FEATURES])
+        words, first = hash_words(_bare_words(batch.column(0), decode=False))
+        owner, word = _distinct_per_text(words, np.arange(len(words)), first)
+        toxic = batch.column(1).to_numpy()[owner] == 1
+        distinct, place = np.unique(word, return_inverse=True)
+        counts = [np.bincount(place[flags], minlength=len(distinct)) for flags in (toxic, ~toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *map(pa.array, counts)], names=["word", "toxic", "clean"])
 
 
-def featurize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The id of every row with the features of its whole text."""
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("long").alias("id"))
-    return save(rows.mapInArrow(_featurize, "id long, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity-features")
+def learn_lexicon(labelled: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that mark toxic texts, from a bounded sample of (text, label) rows."""
+    n_toxic, n_clean = labelled.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0.0))).first()
+    counts = labelled.mapInArrow(_word_counts, "word long, toxic long, clean long")
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= LEAST_TEXTS)
+    ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("clean") + 0.5) / (n_clean + 1))
+    best = counts.where(ratio >= LEAST_RATIO).orderBy((F.col("toxic") * F.log(ratio)).desc(), "word").limit(LEARNED_WORDS)
+    return np.sort(np.array([r["word"] for r in best.select("word").collect()], dtype=np.int64).view(np.uint64))
+
+
+def featurize(texts: DataFrame, learned: np.ndarray) -> DataFrame:
+    """The id of every (text, id) row with the features of its whole text."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                columns = text_features(part.column(0), learned).T
+                yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, columns)], names=["id", *FEATURES])
+
+    return save(texts.select("text", "id").mapInArrow(features, "id long, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity-features")
 
 
 def score_toxicity(
@@ -143,19 +181,22 @@ def score_toxicity(
     is the share of positive labels (0 if there are none). Null and empty texts
     are scored like any other, from all-zero features.
     """
-    features = featurize(docs, id_col, text_col)
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("long").alias("id"))
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("id"))
-    marked = marked.agg(F.min(label_col).cast("double").alias("label"), F.max(label_col).alias("top")).where("label = top").drop("top")
-    rows = features.dropDuplicates(["id"]).join(marked.where("id is not null"), "id")
-    part = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(1_000_000))
-    rows = save(rows.withColumn("part", part), "toxicity-labelled")
+    marked = marked.agg(F.min(label_col).cast("double").alias("label"), F.max(label_col).alias("top")).where("label = top and id is not null").drop("top")
+    total = marked.count()
+    part = F.pmod(F.xxhash64("id", F.lit("toxicity sample")), F.lit(1_000_000))
+    chosen = marked.withColumn("part", part).where(F.col("part") < int(1_000_000 * min(1.0, max_training_rows / max(1, total))))
+    labelled = save(texts.join(chosen, "id").dropDuplicates(["id"]), "toxicity-labelled")
+    features = featurize(texts, learn_lexicon(labelled.where("part % 4 > 1").select("text", "label")))
+    rows = save(features.dropDuplicates(["id"]).join(labelled.select("id", "label", "part"), "id"), "toxicity-sample")
     total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, total):
         share = positive / total if total else 0.0
         return features.select(F.col("id").alias(id_col), F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
-    sample = rows.where(F.col("part") < F.lit(int(1_000_000 * min(1.0, max_training_rows / total))))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    sample = assembler.transform(sample).select("features", "label", (F.col("part") % 4 == 0).alias("calibrates"))
+    sample = assembler.transform(rows).select("features", "label", (F.col("part") % 4 == 0).alias("calibrates"))
     fitting = sample.where("not calibrates")
     if fitting.select("label").distinct().count() < 2:
         fitting = sample
