@@ -1,20 +1,21 @@
 """Near-duplicate documents: MinHash candidates, confirmed links, connected groups.
 
-1. Each text becomes its set of distinct five-word shingles, a signature of 200
-   hash minima and 40 band keys of five minima each. Texts with equal sets fold
+1. Each text becomes its set of distinct five-word shingles, a signature of 240
+   hash minima and 48 band keys of five minima each. Texts with equal sets fold
    into one class at once, so thousands of exact copies cost one row.
 2. Classes that share a band key form a bucket. A bucket never emits all its
-   pairs: a few pivots are compared with every member, the links found join
-   members into groups, and only buckets whose other members are still in
-   different groups go on, with more pivots each time. Every pair is therefore
-   either compared or already connected.
+   pairs: its smallest id is compared with every member, and the links found join
+   members into groups. Only where a bucket still holds several groups, members
+   outside its first group are compared with those of other groups, and the join
+   itself drops pairs whose signature bits differ too much. Every pair is thus
+   compared or already connected.
 3. A pair is checked on signatures first and then on the full sets, so a link
    always means a Jaccard similarity of at least the threshold.
 4. Groups are the connected components of the links, found by alternating
    large-star and small-star steps.
 
-With 40 bands of five minima, a pair exactly at the threshold of 0.75 is missed
-with probability 2e-5, and one at 0.8 with 1e-7.
+A pair exactly at the threshold of 0.75 shares no band with probability 2e-6; at
+0.8 it is 5e-9.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.shared import hash_words, mix, read_table, save
 from fathom.session import ship_package
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 40, 5
+BANDS, BAND_ROWS = 48, 5
 THRESHOLD_PERCENT = 75
 #: Signatures that agree in fewer minima than this cannot belong to a pair at the threshold (over five standard deviations off).
 LEAST_AGREEMENT = 0.58
-PIVOT_GROWTH = 8
+#: The same for the last bit of each minimum, which also agrees by chance in half of the others.
+MOST_DIFFERENT_BITS = 56
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[: BANDS * BAND_ROWS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -90,15 +92,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
-            sizes, digests, minima, bands = [], [], [], []
+            sizes, digests, minima, bands, bits = [], [], [], [], []
             for members in shingle_sets(part.column(1)):
                 sizes.append(len(members))
                 digests.append(_digest(members) if len(members) else None)
-                minima.append((m := signature(members)).tobytes() if len(members) else None)
+                m = signature(members)
+                minima.append(m.astype(np.uint8).tobytes() if len(members) else None)
                 bands.append(band_keys(m).tobytes() if len(members) else None)
+                bits.append(np.packbits(np.pad(m & np.uint32(1), (0, 256 - len(m))).astype(bool)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(minima, pa.binary()), pa.array(bands, pa.binary())],
-                names=["id", "n_shingles", "digest", "minima", "bands"],
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(minima, pa.binary()), pa.array(bands, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "digest", "minima", "bands", "bits"],
             )
 
 
@@ -114,7 +118,7 @@ def _split_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = len(_FACTORS)
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint32).reshape(-1, width) for k in (2, 3))
+        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint8).reshape(-1, width) for k in (2, 3))
         keep = (left == right).mean(axis=1) >= LEAST_AGREEMENT
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
 
@@ -165,8 +169,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v").distinct()
-        large = save(large, "large-star")
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        large = save(large.where("u <> v").distinct(), "large-star")
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
         edges = save(small.where("u > v").distinct(), "small-star")
@@ -176,6 +180,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets whose members are in different groups: key, id, component and the bucket's lowest component."""
+    grouped = buckets.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    ends = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return grouped.join(ends.where("low < high").select("key", "low"), "key")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -188,10 +199,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    layout = "id long, n_shingles long, digest binary, minima binary, bands binary"
+    layout = "id long, n_shingles long, digest binary, minima binary, bands binary, bits array<long>"
     sketches = save(texts.mapInArrow(_sketch, layout), "sketches")
     usable = sketches.where("id is not null and digest is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("id", "minima", "bands")).alias("first"))
+    first = usable.groupBy("digest").agg(F.min(F.struct("id", "minima", "bands", "bits")).alias("first"))
     classes = save(first.select("digest", "first.*"), "classes")
 
     texts = texts.where("id is not null")
@@ -201,23 +212,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     links = _links(pairs, classes, texts)
     groups = connected_components(links)
-    rest, pivots = buckets.where("id <> low").select("key", "id"), PIVOT_GROWTH
-    while True:
-        grouped = rest.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rest = save(grouped.join(undecided.select("key"), "key"), "undecided")
-        if rest.isEmpty():
-            break
-        chosen = rest.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where(F.col("place") <= pivots)
-        chosen = save(chosen.select("key", F.col("id").alias("pivot"), F.col("component").alias("pivot_component")), "pivots")
-        pairs = rest.join(chosen, "key").where("component <> pivot_component")
-        pairs = pairs.select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
-        found = _links(pairs, classes, texts)
+    rest = save(_undecided(buckets, groups).join(classes.select("id", "bits"), "id"), "undecided")
+    if not rest.isEmpty():
+        left, right = rest.where("component <> low").alias("l"), rest.alias("r")
+        different = sum((F.bit_count(F.col("l.bits")[k].bitwiseXOR(F.col("r.bits")[k])) for k in range(4)), F.lit(0))
+        new = (F.col("l.component") != F.col("r.component")) & ((F.col("r.component") == F.col("r.low")) | (F.col("l.id") < F.col("r.id")))
+        near = left.join(right, (F.col("l.key") == F.col("r.key")) & new & (different <= MOST_DIFFERENT_BITS))
+        found = _links(near.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct(), classes, texts)
         if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links)
-        rest = rest.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti").select("key", "id")
-        pivots *= PIVOT_GROWTH
+            groups = connected_components(links.unionByName(found))
 
     placed = classes.select("digest", "id").join(groups, "id", "left")
     placed = placed.select("digest", F.coalesce("component", "id").alias("component"))
