@@ -1,18 +1,19 @@
-"""A small convolutional image classifier in NumPy, trained data-parallel on Spark.
+"""A small convolutional image classifier in NumPy, trained and scored on Spark.
 
 Network (28 x 28 greyscale input, 3 x 3 kernels, stride 1, padding 1):
 conv 1->10, ReLU, 2x2 max-pool; conv 10->5, ReLU; conv 5->16, ReLU, 2x2
 max-pool; dense 784->256, ReLU, 256->64, ReLU, 64->classes. Loss is mean
 softmax cross-entropy; optimiser SGD with momentum.
 
-Training is federated averaging (McMahan et al., 2017): each epoch, every
-hash shard of the training rows (a bounded group) runs local mini-batch steps
-from the broadcast weights, and the shard weights are averaged by row count.
-Only weights (a few hundred thousand floats) cross the network per epoch.
+Training is plain mini-batch descent: one task streams the epoch's rows in
+order, so memory does not grow with them, and only the weights come back.
+Losses and predictions are computed over all rows in parallel.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -157,10 +158,15 @@ def backward(p: dict, cache, ds: np.ndarray) -> dict:
     return g
 
 
-def local_epoch(flat: np.ndarray, X: np.ndarray, y: np.ndarray, rate: float, momentum: float, batch: int):
-    """Mini-batch SGD with momentum over the rows in order; returns (weights, summed loss)."""
+def local_epoch(flat: np.ndarray, X: np.ndarray, y: np.ndarray, rate: float, momentum: float, batch: int, v: dict | None = None):
+    """Mini-batch SGD with momentum over the rows in order; returns (weights, summed loss).
+
+    ``v`` holds the momentum of earlier rows and is updated in place.
+    """
     p = unpack(flat.copy())
-    v = {k: np.zeros_like(a) for k, a in p.items()}
+    v = {} if v is None else v
+    for k, a in p.items():
+        v.setdefault(k, np.zeros_like(a))
     total = 0.0
     for s in range(0, len(X), batch):
         xb, yb = X[s : s + batch], y[s : s + batch]
@@ -178,28 +184,31 @@ def _images(pdf: pd.DataFrame) -> np.ndarray:
     return np.stack(pdf["pixels"].to_numpy()).astype(np.float64).reshape(-1, 1, 28, 28)
 
 
-def train_round(
-    rows: DataFrame, flat: np.ndarray, rate: float, momentum: float, batch: int, order_col: str, shard_rows: int, n: int
-):
-    """One epoch of federated averaging over n rows; returns (averaged weights, mean training loss per image)."""
+def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float, batch: int, order_col: str):
+    """One epoch of mini-batch steps in ``order_col`` order; returns (weights, mean training loss per image)."""
     spark = rows.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(flat)
-    shards = max(1, int(np.ceil(n / shard_rows)))
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col)
-        X = _images(pdf)
-        y = pdf["label"].to_numpy().astype(int)
-        w, loss = local_epoch(bc.value, X, y, rate, momentum, batch)
-        return pd.DataFrame({"n": [len(pdf)], "loss": [loss], "w": [w.astype(np.float64).tolist()]})
-
-    keyed = rows.select("pixels", "label", order_col).withColumn("__shard", F.pmod(F.xxhash64(order_col), F.lit(shards)))
-    parts = keyed.groupBy("__shard").applyInPandas(fit, "n long, loss double, w array<double>").collect()
+    def fit(parts):
+        w, v, loss, n, held = bc.value, {}, 0.0, 0, []
+        for pdf in itertools.chain(parts, [None]):
+            held += [] if pdf is None else [pdf]
+            rest = pd.concat(held) if held else None
+            if rest is None:
+                continue
+            whole = len(rest) if pdf is None else len(rest) // batch * batch
+            if whole:
+                now = rest.iloc[:whole]
+                w, part = local_epoch(w, _images(now), now["label"].to_numpy().astype(int), rate, momentum, batch, v)
+                loss, n = loss + part, n + whole
+            held = [rest.iloc[whole:]]
+        yield pd.DataFrame({"n": [n], "loss": [loss], "w": [w.astype(np.float64).tolist()]})
+
+    ordered = rows.select("pixels", "label", order_col).repartition(1).sortWithinPartitions(order_col)
+    done = ordered.mapInPandas(fit, "n long, loss double, w array<double>").first()
     bc.unpersist()
-    tot = sum(r["n"] for r in parts)
-    avg = sum(np.array(r["w"]) * r["n"] for r in parts) / tot
-    return avg, sum(r["loss"] for r in parts) / tot
+    return np.array(done["w"]), done["loss"] / max(1, done["n"])
 
 
 def evaluate(rows: DataFrame, flat: np.ndarray):

@@ -34,8 +34,12 @@ class Moments:
 
     @property
     def cov(self) -> np.ndarray:
-        m = self.mean
-        return self.S / self.n - np.outer(m, m)
+        """Population covariances; a column whose variance is only rounding error is constant and has none."""
+        m, square = self.mean, self.S / self.n
+        out = square - np.outer(m, m)
+        constant = np.diag(out) <= 1e-11 * np.diag(square)
+        out[constant, :] = out[:, constant] = 0.0
+        return out
 
     def index(self, name: str) -> int:
         return self.names.index(name)

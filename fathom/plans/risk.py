@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.labels import risk_score_label as score_label
+from fathom.functions.labels import risk_score_label as score_label, strip
 from fathom.operators import metrics, profile
 from fathom.operators.clean import drop_sparse_columns
 from fathom.operators.encoding import (
@@ -87,7 +87,7 @@ def load_risk_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in raw.schema.fields:
         c = F.col(f.name)
         if f.dataType.simpleString() == "string":
-            t = F.trim(c)
+            t = strip(c)
             t = F.when(t != "", t)
             if f.name in DATE_COLUMNS:
                 t = F.try_to_date(t, "yyyy-MM-dd")
@@ -132,7 +132,7 @@ def risk_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table_with_schema(spark, data_dir, "risk_assessments", RISK_SCHEMA_DDL)
     structs = []
     for c in DATE_COLUMNS + TIMESTAMP_COLUMNS:
-        t = F.trim(F.col(c))
+        t = strip(F.col(c))
         present = t.isNotNull() & (t != "")
         fmt = "yyyy-MM-dd" if c in DATE_COLUMNS else "yyyy-MM-dd HH:mm:ss"
         failed = present & F.try_to_timestamp(t, F.lit(fmt)).isNull()
@@ -340,7 +340,7 @@ SELECT r.id, r.score, CASE WHEN r.pos <= quota.quota THEN 'test' ELSE 'train' EN
 def risk_balance_groups(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every race group downsampled to the smallest group's size, keeping its high-risk share."""
     df = _labelled(risk_rows(spark, data_dir)).filter(F.col("score").isNotNull())
-    df = df.select("id", F.trim(F.col("race")).alias("race"), "score")
+    df = df.select("id", strip(F.col("race")).alias("race"), "score")
     return balance_groups(df, "race", "score", ["id"], seed).select("id", "race", "score")
 
 
@@ -366,7 +366,7 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     df = risk_rows(spark, data_dir)
     pred = score_label(F.col("score_text"))
     return df.select(
-        F.col("is_recid").alias("truth"), pred.alias("predicted"), F.trim(F.col("race")).alias("group")
+        F.col("is_recid").alias("truth"), pred.alias("predicted"), strip(F.col("race")).alias("group")
     ).filter(F.col("truth").isin(0, 1) & F.col("predicted").isNotNull())
 
 
@@ -459,7 +459,7 @@ def model_table(spark: SparkSession, data_dir: str, null_threshold: float = 0.1)
     df = df.na.drop("any")
     df = expand_date_columns(df, detect_date_columns(df))
     df = df.withColumn("label", score_label(F.col("score_text"))).filter(F.col("label").isNotNull())
-    df = df.withColumn("__group", F.trim(F.col("race"))).withColumn("__id", F.col("id"))
+    df = df.withColumn("__group", strip(F.col("race"))).withColumn("__id", F.col("id"))
     df = df.drop(*[c for c in MODEL_DROP if c in df.columns]).drop("score_text")
     df = df.withColumnRenamed("__id", "id").withColumnRenamed("__group", "group")
     feats = [c for c in df.columns if c not in ("id", "group", "label")]

@@ -26,13 +26,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | Non
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows written by earlier batches (all, or those before a batch id)."""
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema + ", batch_id int")
-    try:
-        df = spark.read.schema(schema + ", batch_id int").parquet(path)
-    except Exception:
+    """Rows written by earlier batches (all, or those before a batch id).
+
+    Only a missing folder counts as no rows; a table that cannot be read is an error.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema + ", batch_id int")
+    df = spark.read.schema(schema + ", batch_id int").parquet(path)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
