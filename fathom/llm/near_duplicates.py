@@ -4,10 +4,10 @@
    hash minima and 48 band keys of five minima each. Texts with equal sets fold
    into one class at once, so thousands of exact copies cost one row.
 2. Classes that share a band key form a bucket. A bucket never emits all its
-   pairs: its smallest id is compared with every member, and the links found join
-   members into groups. Only where a bucket still holds several groups, members
+   pairs: its hub (the member with the most crowded buckets) is compared with every
+   member, and the links found join members into groups. Only where a bucket still holds several groups, members
    outside its first group are compared with those of other groups, and the join
-   itself drops pairs whose signature bits differ too much. Every pair is thus
+   itself drops pairs whose signature bits or parity maps differ too much. Every pair is thus
    compared or already connected.
 3. A pair is checked on signatures first and then on the full sets, so a link
    always means a Jaccard similarity of at least the threshold.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.shared import hash_words, mix, read_table, save
@@ -37,6 +37,8 @@ THRESHOLD_PERCENT = 75
 LEAST_AGREEMENT = 0.58
 #: The same for the last bit of each minimum, which also agrees by chance in half of the others.
 MOST_DIFFERENT_BITS = 56
+#: Length of the parity map of a set, in 64-bit words.
+PARITY_WORDS = 16
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[: BANDS * BAND_ROWS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -77,6 +79,18 @@ def signature(members: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def parity_map(members: np.ndarray) -> np.ndarray:
+    """For each place of a map, whether an odd number of members falls on it.
+
+    Two maps differ in no more places than their sets differ in members, which
+    rules out pairs for certain: at the threshold, sets of a and b members differ
+    in at most (a + b) / 7.
+    """
+    size = 64 * PARITY_WORDS
+    counts = np.bincount((members % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def band_keys(minima: np.ndarray) -> np.ndarray:
     rows = minima.reshape(BANDS, BAND_ROWS).astype(np.uint64)
     return mix((rows * _PLACES[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _PLACES[0])
@@ -92,7 +106,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
-            sizes, digests, minima, bands, bits = [], [], [], [], []
+            sizes, digests, minima, bands, bits, parity = [], [], [], [], [], []
             for members in shingle_sets(part.column(1)):
                 sizes.append(len(members))
                 digests.append(_digest(members) if len(members) else None)
@@ -100,10 +114,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima.append(m.astype(np.uint8).tobytes() if len(members) else None)
                 bands.append(band_keys(m).tobytes() if len(members) else None)
                 bits.append(np.packbits(np.pad(m & np.uint32(1), (0, 256 - len(m))).astype(bool)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(minima, pa.binary()), pa.array(bands, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "digest", "minima", "bands", "bits"],
-            )
+                parity.append(parity_map(members))
+            longs = pa.list_(pa.int64())
+            columns = [pa.array(sizes, pa.int64()), *(pa.array(v, pa.binary()) for v in (digests, minima, bands)), pa.array(bits, longs), pa.array(parity, longs)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["id", "n_shingles", "digest", "minima", "bands", "bits", "parity"])
 
 
 def _split_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +194,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _pairs_with_hubs(buckets: DataFrame) -> DataFrame:
+    """Each bucket's members paired with its hub: columns a, b.
+
+    The hub is the member whose buckets hold the most rows in total, the smaller
+    id in ties. Among edited copies of one text that is the copy with the fewest
+    edits, which is the most similar to all others.
+    """
+    crowding = buckets.groupBy("id").agg(F.sum("members").alias("crowding"))
+    hubs = buckets.join(crowding, "id").groupBy("key").agg((-F.max(F.struct("crowding", -F.col("id")))["col2"]).alias("hub"))
+    pairs = buckets.join(hubs, "key").where("id <> hub")
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
 def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of buckets whose members are in different groups: key, id, component and the bucket's lowest component."""
     grouped = buckets.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
@@ -187,6 +214,11 @@ def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(ends.where("low < high").select("key", "low"), "key")
 
 
+def _differences(column: str, words: int) -> Column:
+    """In how many bits a column of l and of r differ."""
+    return sum((F.bit_count(F.col(f"l.{column}")[k].bitwiseXOR(F.col(f"r.{column}")[k])) for k in range(words)), F.lit(0))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -199,25 +231,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    layout = "id long, n_shingles long, digest binary, minima binary, bands binary, bits array<long>"
+    layout = "id long, n_shingles long, digest binary, minima binary, bands binary, bits array<long>, parity array<long>"
     sketches = save(texts.mapInArrow(_sketch, layout), "sketches")
     usable = sketches.where("id is not null and digest is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("id", "minima", "bands", "bits")).alias("first"))
+    first = usable.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "minima", "bands", "bits", "parity")).alias("first"))
     classes = save(first.select("digest", "first.*"), "classes")
 
     texts = texts.where("id is not null")
     keys = classes.select("id", "bands").mapInArrow(_split_bands, "key long, id long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    buckets = save(keys.join(shared.select("key", "low"), "key"), "buckets")
-    pairs = buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    crowds = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = save(keys.join(crowds, "key"), "buckets")
+    pairs = _pairs_with_hubs(buckets)
     links = _links(pairs, classes, texts)
     groups = connected_components(links)
-    rest = save(_undecided(buckets, groups).join(classes.select("id", "bits"), "id"), "undecided")
+    rest = save(_undecided(buckets, groups).join(classes.select("id", "n_shingles", "bits", "parity"), "id"), "undecided")
     if not rest.isEmpty():
         left, right = rest.where("component <> low").alias("l"), rest.alias("r")
-        different = sum((F.bit_count(F.col("l.bits")[k].bitwiseXOR(F.col("r.bits")[k])) for k in range(4)), F.lit(0))
+        likely = _differences("bits", 4) <= MOST_DIFFERENT_BITS
+        possible = 7 * _differences("parity", PARITY_WORDS) <= F.col("l.n_shingles") + F.col("r.n_shingles")
         new = (F.col("l.component") != F.col("r.component")) & ((F.col("r.component") == F.col("r.low")) | (F.col("l.id") < F.col("r.id")))
-        near = left.join(right, (F.col("l.key") == F.col("r.key")) & new & (different <= MOST_DIFFERENT_BITS))
+        near = left.join(right, (F.col("l.key") == F.col("r.key")) & new & likely & possible)
         found = _links(near.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct(), classes, texts)
         if not found.isEmpty():
             groups = connected_components(links.unionByName(found))
