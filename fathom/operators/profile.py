@@ -7,8 +7,9 @@ pass per column.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.numeric import finite_or_null
@@ -40,133 +41,48 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
     """Exact quantiles by linear interpolation (position (n - 1) q), without one task holding a column.
 
     Spark's exact ``percentile`` merges a column's whole value-count map in one
-    task. Instead, pass 1 counts each column and takes an approximate sketch;
-    the sketch brackets every needed order statistic k between two values
-    whose ranks are provably below and above k. Pass 2 counts the values under
-    each bracket and gathers only the values inside it (about 4 n / accuracy
-    per bracket), from which the k-th value is picked. Returns
+    task. Instead, an approximate sketch brackets the order statistics around
+    each position between two values whose ranks are provably below and above
+    them. Values under a bracket are only counted; those inside it (about
+    4 n / accuracy) are counted per distinct value, and running counts give the
+    exact order statistics, however often a value repeats. Returns
     {column: {q: value}} (None for an empty column).
     """
-    long = unpivot_values(df, cols)
     eps = 2.0 / accuracy
     counts = df.agg(*[F.count(_q(c)).alias(c) for c in cols]).first()
-    wanted = {}
-    for c in cols:
-        n = int(counts[c])
-        if n == 0:
-            continue
-        for q in probs:
-            pos = (n - 1) * q
-            for k in {int(np.floor(pos)), int(np.ceil(pos))}:
-                wanted[(c, k)] = (k / n - eps, (k + 1) / n + eps)
-    sketch_aggs = []
-    for c in cols:
-        grid = sorted({g for (cc, _), pair in wanted.items() if cc == c for g in pair if 0.0 < g < 1.0})
-        if grid:
-            sketch_aggs.append(F.percentile_approx(_q(c).cast("double"), F.array(*[F.lit(g) for g in grid]), accuracy).alias(c))
-    sketch = df.agg(*sketch_aggs).first() if sketch_aggs else None
-    brackets = []
-    needed = {}
-    for c in cols:
+    brackets = [(c, q, (int(counts[c]) - 1) * q) for c in cols if counts[c] for q in probs]
+    if not brackets:
+        return {c: {q: None for q in probs} for c in cols}
+    aggs = []
+    for i, (c, _, pos) in enumerate(brackets):
         n = int(counts[c])
-        if n == 0:
-            continue
-        grid = sorted({g for (cc, _), pair in wanted.items() if cc == c for g in pair if 0.0 < g < 1.0})
-        approx = dict(zip(grid, sketch[c])) if grid else {}
-        for q in probs:
-            needed[(c, q)] = (n - 1) * q
-        for (cc, k), (lo_q, hi_q) in wanted.items():
-            if cc != c:
-                continue
-            lo = approx.get(lo_q) if lo_q > 0.0 else None
-            hi = approx.get(hi_q) if hi_q < 1.0 else None
-            brackets.append((c, k, lo, hi))
-    values = _select_in_brackets(long, brackets, accuracy, df.sparkSession)
-    out = {}
-    for c in cols:
-        out[c] = {}
-        for q in probs:
-            if (c, q) not in needed:
-                out[c][q] = None
-                continue
-            pos = needed[(c, q)]
-            k0, k1 = int(np.floor(pos)), int(np.ceil(pos))
-            v0, v1 = values[(c, k0)], values[(c, k1)]
-            out[c][q] = v0 + (pos - k0) * (v1 - v0)
+        ends = [max(math.floor(pos) / n - eps, 0.0), min((math.ceil(pos) + 1) / n + eps, 1.0)]
+        aggs.append(F.percentile_approx(_q(c).cast("double"), F.array(*[F.lit(float(g)) for g in ends]), accuracy).alias(f"b{i}"))
+    bounds = list(df.agg(*aggs).first())
+    found = _order_statistics(df, [(c, pos, *bounds[i]) for i, (c, _, pos) in enumerate(brackets)])
+    out: dict = {c: {q: None for q in probs} for c in cols}
+    for (c, q, pos), (low, high) in zip(brackets, found):
+        out[c][q] = low + (pos - math.floor(pos)) * (high - low)
     return out
 
 
-# Most values one task may gather to pick an order statistic.
-MAX_BRACKET_VALUES = 200_000
-
-
-def _select_in_brackets(long: DataFrame, brackets: list, accuracy: int, spark) -> dict:
-    """The k-th smallest value (0-based) of each (column, k) given a bracket [lo, hi] holding it.
-
-    Brackets wider than MAX_BRACKET_VALUES are narrowed first by another
-    approximate sketch over the values inside them, so the final gathering
-    step holds a bounded number of values per task.
-    """
-    eps = 2.0 / accuracy
-    todo = {(c, k): (lo, hi) for c, k, lo, hi in brackets}
-    values = {}
-    for attempt in range(6):
-        if not todo:
-            break
-        table = spark.createDataFrame([(c, k, lo, hi) for (c, k), (lo, hi) in todo.items()], "column string, k long, lo double, hi double")
-        lo, hi = F.col("lo"), F.col("hi")
-        inside = (lo.isNull() | (F.col("value") >= lo)) & (hi.isNull() | (F.col("value") <= hi))
-        joined = long.join(F.broadcast(table), "column")
-        sizes = joined.groupBy("column", "k").agg(
-            F.count_if(lo.isNotNull() & (F.col("value") < lo)).alias("below"), F.count_if(inside).alias("inside")
-        ).collect()
-        wide = {}
-        narrow = {}
-        for r in sizes:
-            key = (r["column"], r["k"])
-            rel = r["k"] - r["below"]
-            if not 0 <= rel < r["inside"]:
-                raise ArithmeticError(f"quantile bracket missed rank {r['k']} of {r['column']}")
-            b_lo, b_hi = todo[key]
-            if b_lo is not None and b_lo == b_hi:
-                values[key] = b_lo
-            elif r["inside"] > MAX_BRACKET_VALUES and attempt < 5:
-                wide[key] = (rel, r["inside"])
-            else:
-                narrow[key] = (rel, r["inside"])
-        if narrow:
-            keys = spark.createDataFrame([(c, k) for c, k in narrow], "column string, k long")
-            picked = (
-                joined.join(F.broadcast(keys), ["column", "k"])
-                .filter(inside)
-                .groupBy("column", "k")
-                .agg(F.sort_array(F.collect_list("value")).alias("vals"))
-                .collect()
-            )
-            for r in picked:
-                key = (r["column"], r["k"])
-                values[key] = r["vals"][narrow[key][0]]
-        if not wide:
-            break
-        grid = [i / 1000.0 for i in range(1001)]
-        keys = spark.createDataFrame([(c, k) for c, k in wide], "column string, k long")
-        rows = (
-            joined.join(F.broadcast(keys), ["column", "k"])
-            .filter(inside)
-            .groupBy("column", "k")
-            .agg(F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), accuracy).alias("qs"))
-            .collect()
-        )
-        new = {}
-        for r in rows:
-            key = (r["column"], r["k"])
-            rel, n_in = wide[key]
-            lo_t, hi_t = rel / n_in - eps, (rel + 1) / n_in + eps
-            lo_v = max((v for g, v in zip(grid, r["qs"]) if g <= lo_t), default=None) if lo_t > 0 else None
-            hi_v = min((v for g, v in zip(grid, r["qs"]) if g >= hi_t), default=None) if hi_t < 1 else None
-            new[key] = (todo[key][0] if lo_v is None else lo_v, todo[key][1] if hi_v is None else hi_v)
-        todo = new
-    return values
+def _order_statistics(df: DataFrame, brackets: list[tuple[str, float, float, float]]) -> list[tuple[float, float]]:
+    """For each (column, position, lo, hi), the values at the positions below and above, which lie in [lo, hi]."""
+    values = [_q(c).cast("double") for c, _, _, _ in brackets]
+    below = df.agg(*[F.count_if(x < lo).alias(f"b{i}") for i, (x, (_, _, lo, _)) in enumerate(zip(values, brackets))]).first()
+    hits = [
+        F.when(x.between(lo, hi), F.struct(F.lit(i).alias("bracket"), x.alias("value")))
+        for i, (x, (_, _, lo, hi)) in enumerate(zip(values, brackets))
+    ]
+    inside = df.select(F.inline(F.filter(F.array(*hits), lambda h: h.isNotNull())))
+    repeats = inside.groupBy("bracket", "value").agg(F.count(F.lit(1)).alias("repeats"))
+    ranks = [(i, int(f(pos)) - below[i]) for i, (_, pos, _, _) in enumerate(brackets) for f in (math.floor, math.ceil)]
+    wanted = df.sparkSession.createDataFrame(ranks, "bracket int, rank long").distinct()
+    running = F.sum("repeats").over(Window.partitionBy("bracket").orderBy("value"))
+    placed = repeats.withColumn("upto", running).join(F.broadcast(wanted), "bracket")
+    rows = placed.where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("repeats"))).collect()
+    found = {(r["bracket"], r["rank"]): r["value"] for r in rows}
+    return [(found[ranks[2 * i]], found[ranks[2 * i + 1]]) for i in range(len(brackets))]
 
 
 def quartiles(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:

@@ -35,7 +35,7 @@ def feature_set(name: str, main_offset: int = MAIN_WIDTH) -> Column:
     if name == "FS-I":
         return F.slice("main_timechange", 1, main_offset)
     if name == "FS-II":
-        return F.slice("main_timechange", main_offset + 1, 1 << 20)
+        return F.slice("main_timechange", F.lit(main_offset + 1), F.greatest(F.size("main_timechange") - main_offset, F.lit(0)))
     if name == "FS-III":
         return F.col("historical")
     if name == "FS-IV":
@@ -69,12 +69,16 @@ def first_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.groupBy("sample_id", "dataset").agg(F.min("position").alias("position"))
 
 
+def listed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, labelled samples listed in their dataset's order, with ``position``."""
+    s = labelled_samples(spark, data_dir).filter(F.col("label").isNotNull() & F.col("clean"))
+    return s.join(first_positions(spark, data_dir), ["sample_id", "dataset"], "inner")
+
+
 def model_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, labelled, well-formed samples listed in their dataset's order, with ``position``."""
-    s = labelled_samples(spark, data_dir)
+    """The listed samples whose feature arrays have the usual lengths."""
     well_formed = (F.size("main_timechange") == MAIN_TIMECHANGE_WIDTH) & (F.size("maxmin") == MAXMIN_WIDTH)
-    s = s.filter(F.col("label").isNotNull() & F.col("clean") & well_formed)
-    return s.join(first_positions(spark, data_dir), ["sample_id", "dataset"], "inner")
+    return listed_samples(spark, data_dir).filter(well_formed)
 
 
 def ingest_flare_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,21 +281,23 @@ FROM flare_samples WHERE {_LABEL_SQL} IS NOT NULL AND {_CLEAN_SQL}
 
 def flare_ordered_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2) -> DataFrame:
     """Train/test split by stored order: the last ceil(f n) rows of each dataset are 'test'."""
-    rows = model_samples(spark, data_dir).select("sample_id", "dataset", "position")
+    rows = listed_samples(spark, data_dir).select("sample_id", "dataset", "position")
     return ordered_split(rows, ["dataset"], "position", ["sample_id"], test_fraction).select(
         "sample_id", "dataset", "order_rank", "split"
     )
 
 
-_MODEL_ROWS_SQL = f"""
+_LISTED_ROWS_SQL = f"""
 SELECT s.sample_id, s.dataset, CAST({_LABEL_SQL} AS INTEGER) AS label, o.position
 FROM flare_samples s JOIN (SELECT sample_id, dataset, min(position) AS position FROM flare_orders GROUP BY ALL) o
   ON o.sample_id = s.sample_id AND o.dataset = s.dataset
-WHERE {_LABEL_SQL} IS NOT NULL AND {_CLEAN_SQL} AND len(main_timechange) = 90 AND len(maxmin) = 18
+WHERE {_LABEL_SQL} IS NOT NULL AND {_CLEAN_SQL}
 """
 
+_MODEL_ROWS_SQL = f"{_LISTED_ROWS_SQL} AND len(main_timechange) = 90 AND len(maxmin) = 18"
+
 FLARE_ORDERED_SPLIT_SQL = f"""
-WITH m AS ({_MODEL_ROWS_SQL}),
+WITH m AS ({_LISTED_ROWS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY position, sample_id) AS order_rank,
   count(*) OVER (PARTITION BY dataset) AS n FROM m)
 SELECT sample_id, dataset, order_rank, CASE WHEN order_rank > n - ceil(n * 0.2) THEN 'test' ELSE 'train' END AS split FROM r
@@ -300,13 +306,13 @@ SELECT sample_id, dataset, order_rank, CASE WHEN order_rank > n - ceil(n * 0.2)
 
 def flare_stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Unshuffled stratified folds: each dataset's rows of each label, in stored order, cut into k runs."""
-    rows = model_samples(spark, data_dir).select("sample_id", "dataset", "label", "position")
+    rows = listed_samples(spark, data_dir).select("sample_id", "dataset", "label", "position")
     folded = ordered_kfold_assign(rows, ["dataset", "label"], "position", ["sample_id"], k)
     return folded.select("sample_id", "dataset", F.col("label").cast("int"), "fold")
 
 
 FLARE_STRATIFIED_FOLDS_SQL = f"""
-WITH m AS ({_MODEL_ROWS_SQL}),
+WITH m AS ({_LISTED_ROWS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY dataset, label ORDER BY position, sample_id) AS p,
   count(*) OVER (PARTITION BY dataset, label) AS n FROM m),
 q AS (SELECT *, n // 5 AS q, n % 5 AS rem FROM r)

@@ -446,13 +446,17 @@ SELECT "group", tpr, fpr, tpr_gap, fpr_gap, max(tpr_gap) OVER () AS max_tpr_gap,
 """
 
 
+# Personal attributes across which a classifier can be audited.
+AUDIT_ATTRIBUTES = ["sex", "age_cat", "race"]
+
+
 def model_table(spark: SparkSession, data_dir: str, null_threshold: float = 0.1) -> tuple[DataFrame, list[str], list[str]]:
     """Cleaned, labelled modelling table for the risk classifier.
 
     Columns over the null threshold are dropped, then rows with any null; text
     columns holding only dates become month and day; identifiers, constants
-    and label-leaking columns are dropped. Keeps ``id`` and the trimmed raw
-    ``group`` for auditing. Returns (table, text feature columns, numeric feature columns).
+    and label-leaking columns are dropped. Keeps ``id``, the trimmed raw
+    ``group`` and the trimmed ``attributes`` for auditing. Returns (table, text feature columns, numeric feature columns).
     """
     raw = risk_rows(spark, data_dir)
     df, _ = drop_sparse_columns(raw, null_threshold)
@@ -460,9 +464,10 @@ def model_table(spark: SparkSession, data_dir: str, null_threshold: float = 0.1)
     df = expand_date_columns(df, detect_date_columns(df))
     df = df.withColumn("label", score_label(F.col("score_text"))).filter(F.col("label").isNotNull())
     df = df.withColumn("__group", strip(F.col("race"))).withColumn("__id", F.col("id"))
+    df = df.withColumn("attributes", F.struct(*[strip(F.col(c)).alias(c) for c in AUDIT_ATTRIBUTES]))
     df = df.drop(*[c for c in MODEL_DROP if c in df.columns]).drop("score_text")
     df = df.withColumnRenamed("__id", "id").withColumnRenamed("__group", "group")
-    feats = [c for c in df.columns if c not in ("id", "group", "label")]
+    feats = [c for c in df.columns if c not in ("id", "group", "attributes", "label")]
     text = [c for c in feats if dict(df.dtypes)[c] == "string"]
     numeric = [c for c in feats if c not in text]
     return df.cache(), text, numeric
@@ -491,6 +496,17 @@ def risk_fairness_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     return audit_groups(scored, "label", "predicted", "group")
 
 
+def risk_fairness_by_attribute(spark: SparkSession, data_dir: str, attributes: list[str] | None = None, seed: int = 42) -> DataFrame:
+    """Audit one risk classifier across the groups of several attributes, to see which it treats least evenly."""
+    df, text, numeric = model_table(spark, data_dir)
+    _, scored = fit_and_score(df, text, numeric, seed)
+    groups = [F.struct(F.lit(a).alias("attribute"), F.col(f"attributes.{a}").alias("group")) for a in attributes or AUDIT_ATTRIBUTES]
+    members = scored.select("label", "predicted", F.inline(F.array(*groups)))
+    counts = metrics.confusion_counts(members, "label", "predicted", ["attribute", "group"])
+    rates = counts.select("attribute", "group", sum(F.col(c) for c in ("tp", "fn", "fp", "tn")).cast("long").alias("test_rows"), *metrics.rates_exprs())
+    return metrics.equalized_odds(rates, by="attribute")
+
+
 def risk_rebalanced_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The fairness audit on all rows and on a sample balanced across race groups, side by side."""
     df, text, numeric = model_table(spark, data_dir)

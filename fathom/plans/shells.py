@@ -346,6 +346,23 @@ def shell_cv_coefficients(spark: SparkSession, data_dir: str, k: int = 5, seed:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def shell_ring_curves(spark: SparkSession, data_dir: str, points: int = 50, k: int = 5, seed: int = 42) -> DataFrame:
+    """Rings that the chosen polynomial model predicts along each measure, from zero to the measure's maximum.
+
+    A curve holds the intercept and its own measure's terms; other measures add
+    nothing. The maximum covers all complete rows, outliers included.
+    """
+    fitted = {r["term"]: r["coefficient"] for r in shell_cv_coefficients(spark, data_dir, k, seed).collect()}
+    complete = clean.drop_null_rows(shells(spark, data_dir), POLY_MEASURES + ["rings"])
+    top = complete.agg(*[F.max(F.col(c).cast("double")).alias(c) for c in POLY_MEASURES]).first()
+    rows = []
+    for c in POLY_MEASURES if fitted else []:
+        for point in range(points):
+            value = point * top[c] / (points - 1)
+            rows.append((c, point, value, fitted["intercept"] + fitted[c] * value + fitted[f"{c}^2"] * value**2))
+    return spark.createDataFrame(rows, "measure string, point int, value double, predicted_rings double")
+
+
 def write_shell_cv_results(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5, seed: int = 42) -> None:
     """Write per-fold scores and the chosen setting's coefficients in raw units."""
     shell_age_cv_regression(spark, data_dir, k, seed).write.mode("overwrite").parquet(f"{out_dir}/fold_scores")

@@ -45,7 +45,7 @@ def test_positional_rank_many_buckets(spark):
         assert all(r.n == len(rows) for r in rows)
 
 
-def test_exact_quantiles_with_narrowing(spark, monkeypatch):
+def test_exact_quantiles_with_wide_brackets(spark):
     import numpy as np
 
     from fathom.operators import profile
@@ -54,10 +54,12 @@ def test_exact_quantiles_with_narrowing(spark, monkeypatch):
     # made-up values: a heavy repeated value and a long tail
     vals = np.concatenate([rng.normal(0, 1, 3000), np.full(1500, 2.5), rng.exponential(5, 500)])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    monkeypatch.setattr(profile, "MAX_BRACKET_VALUES", 20)
     got = profile.exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.75, 0.999], accuracy=200)
     for q, v in got["x"].items():
         assert v == np.quantile(vals, q)
+    # made-up values: the quartile lies between two heavily repeated ones
+    steps = spark.createDataFrame([(1.0,)] * 25 + [(2.0,)] * 75 + [(None,)], "x double")
+    assert profile.exact_quantiles(steps, ["x"], [0.25, 0.5])["x"] == {0.25: 1.75, 0.5: 2.0}
 
 
 def test_many_bucket_ranks_are_exact(spark, monkeypatch):
