@@ -12,8 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.functions.numeric import finite_or_null
-
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -284,8 +282,3 @@ def target_mean_by_category(df: DataFrame, cols: list[str], label: str) -> DataF
     return long.groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.col("__y").cast("double")).alias("mean_score")
     )
-
-
-def finite_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace NaN and infinities by null in the given columns."""
-    return df.select(*[finite_or_null(_q(c)).alias(c) if c in cols else _q(c) for c in df.columns])

@@ -38,10 +38,8 @@ def buckets_for(n_rows: int, rows_per_bucket: int | None = None) -> int:
     return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / per))))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     """Join on equal columns, treating nulls as equal, keeping one copy of each key."""
-    if not cols:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
     renamed = right
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__r_{c}")
@@ -49,7 +47,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     for c in cols:
         e = left[c].eqNullSafe(renamed[f"__r_{c}"])
         cond = e if cond is None else cond & e
-    out = left.join(renamed, cond, how)
+    out = left.join(renamed, cond)
     return out.drop(*[f"__r_{c}" for c in cols])
 
 
