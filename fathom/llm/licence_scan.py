@@ -2,15 +2,18 @@
 
 A licence can be a whole document, a paragraph, or a single notice line, so each
 of these units is normalised as a whole and joined to the digests of known texts.
-Normalising folds case, punctuation, white space and equivalent spellings and
-leaves out copyright lines, which name an owner and not a licence.
+Longer texts also stand below a title, inside a README or in the comment above
+source code. Wherever the first words of such a text occur, the passage of its
+length is hashed and joined too. Normalising folds case, punctuation, white space
+and equivalent spellings. Units leave out copyright lines, which name an owner
+and not a licence.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -78,52 +81,112 @@ def known_texts() -> list[tuple[str, str]]:
 
 _WORDS = {a.encode(): b.encode() for a, b in EQUIVALENTS.items()}
 _LAYOUT = "id long, unit string, line int, digest binary"
+#: Known texts of at least so many words are also found inside other text, by their first words.
+PASSAGE_WORDS, OPENING_WORDS = 15, 8
 
 
-def digest(text: bytes) -> bytes | None:
-    """The digest of lower-cased text in normal form, or null if no word is left."""
+def normal_form(text: bytes) -> bytes:
+    """The words of lower-cased text, with one space between them."""
     words = [_WORDS.get(w, w) for w in _BREAKS.sub(b" ", text).split()]
-    normal = b" ".join(w for w in words if w)
+    return b" ".join(w for w in words if w)
+
+
+def digest(normal: bytes) -> bytes | None:
+    """The digest of text in normal form, or null if no word is left."""
     return hashlib.blake2b(normal, digest_size=16).digest() if normal else None
 
 
-def unit_digests(text: str | None) -> list[tuple[str, int, bytes]]:
-    """(unit, first line, digest) of a text as a whole, of its paragraphs and of its lines."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
-    units, at = [("document", 0, digest(_COPYRIGHT.sub(b"", data)))], 0
+def _lowered(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass").lower()
+
+
+def known_forms(text: str | None) -> set[bytes]:
+    """Normal forms of a known text, with and without its copyright lines."""
+    data = _lowered(text)
+    return {normal_form(data), normal_form(_COPYRIGHT.sub(b"", data))} - {b""}
+
+
+def openings(texts: Iterable[str | None]) -> dict[bytes, list[int]]:
+    """The first words of the longer known texts, each with the lengths of the texts that start so."""
+    found: dict[bytes, set[int]] = {}
+    for normal in (n for text in texts for n in known_forms(text)):
+        words = normal.split(b" ", PASSAGE_WORDS)
+        if len(words) >= PASSAGE_WORDS:
+            found.setdefault(b" %b " % b" ".join(words[:OPENING_WORDS]), set()).add(len(normal))
+    return {opening: sorted(sizes) for opening, sizes in found.items()}
+
+
+def _line_at(data: bytes, word: int) -> int:
+    """The line that holds a word, both counted from 0."""
+    for k, line in enumerate(data.split(b"\n")):
+        normal = normal_form(line)
+        word -= normal.count(b" ") + 1 if normal else 0
+        if word < 0:
+            return k
+    return 0
+
+
+def passages(data: bytes, normal: bytes, starts: dict[bytes, list[int]]) -> Iterator[tuple[str, int, bytes]]:
+    """(unit, first line, digest) wherever a longer known text may start."""
+    padded = b" %b " % normal
+    for opening, sizes in starts.items():
+        at = padded.find(opening)
+        while at >= 0:
+            ends = [end for size in sizes if padded[(end := at + 1 + size) : end + 1] == b" "]
+            line = _line_at(data, padded.count(b" ", 0, at)) if ends else 0
+            yield from (("passage", line, digest(padded[at + 1 : end])) for end in ends)
+            at = padded.find(opening, at + 1)
+
+
+def unit_digests(text: str | None, starts: dict[bytes, list[int]]) -> list[tuple[str, int, bytes]]:
+    """(unit, first line, digest) of a text as a whole, of its paragraphs, lines and possible passages."""
+    data = _lowered(text)
+    normal, bare = normal_form(data), _COPYRIGHT.sub(b"", data)
+    units, at = [("document", 0, digest(normal if bare == data else normal_form(bare))), *passages(data, normal, starts)], 0
     for paragraph in data.split(b"\n\n"):
         lines = paragraph.split(b"\n")
         if len(lines) > 1:
-            units.append(("paragraph", at, digest(_COPYRIGHT.sub(b"", paragraph))))
-        units += [("line", at + k, digest(line)) for k, line in enumerate(lines)]
+            units.append(("paragraph", at, digest(normal_form(_COPYRIGHT.sub(b"", paragraph)))))
+        units += [("line", at + k, digest(normal_form(line))) for k, line in enumerate(lines)]
         at += len(lines) + 1
     return [u for u in units if u[2]]
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch], starts: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64(), pa.string(), pa.int32(), pa.binary()]
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            rows = [(key, *u) for key, text in zip(part.column(0).to_pylist(), part.column(1), strict=True) for u in unit_digests(text.as_py())]
+            rows = [(key, *u) for key, text in zip(part.column(0).to_pylist(), part.column(1), strict=True) for u in unit_digests(text.as_py(), starts)]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["id", "unit", "line", "digest"])
 
 
+def _known_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(name, digest(n)) for name, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for n in known_forms(text)]
+        names, digests = zip(*rows, strict=True) if rows else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(digests, pa.binary())], names=["licence", "digest"])
+
+
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licences in whole texts: columns id, unit (document, paragraph or line), line (from 0) and licence.
+    """Licences in whole texts: columns id, unit (document, paragraph, line or passage), line (from 0) and licence.
 
     ``known`` (licence, text) replaces the built-in texts. Texts without a known
-    licence, null and empty ones give no rows; repeated rows give theirs again.
+    licence, null and empty ones give no rows; repeated rows give theirs again. A
+    long text that fills a whole unit is reported as that unit and as a passage.
+    The first words of the longer known texts are held in every task.
     """
     spark = docs.sparkSession
     ship_package(spark)
     if known is None:
-        known = spark.createDataFrame(known_texts(), "licence string, text string")
-    numbered = known.select(F.xxhash64("licence").alias("id"), "text").mapInArrow(_digests, _LAYOUT)
-    names = known.select("licence", F.xxhash64("licence").alias("id")).distinct()
-    digests = numbered.where("unit = 'document'").join(names, "id").select("digest", "licence").distinct()
-    found = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string")).mapInArrow(_digests, _LAYOUT)
+        texts = known_texts()
+        known, starts = spark.createDataFrame(texts, "licence string, text string"), openings(text for _, text in texts)
+    else:
+        starts = openings(row["text"] for row in known.select("text").toLocalIterator())
+    digests = known.select("licence", "text").mapInArrow(_known_digests, "licence string, digest binary").distinct()
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))
+    found = rows.mapInArrow(lambda batches: _digests(batches, starts), _LAYOUT)
     return found.join(digests, "digest").select(F.col("id").alias(id_col), "unit", "line", "licence")
 
 
