@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,35 @@ CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
 }
 
+#: Files of this package with whole licences, and the words where the part that is the same in every copy starts and ends.
+TERMS = {
+    "Apache-2.0": ("1. Definitions.", "END OF TERMS AND CONDITIONS"),
+    "MPL-2.0": ("1. Definitions", "Exhibit A - Source Code Form"),
+    "GPL-2.0": ("0. This License applies", "END OF TERMS AND CONDITIONS"),
+    "GPL-3.0": ("0. Definitions.", "END OF TERMS AND CONDITIONS"),
+    "LGPL-3.0": ("This version of the GNU Lesser", None),
+    "CC0-1.0": ("Statement of Purpose", None),
+}
+_GNU = """redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either
+version {} of the License"""
+#: What the standard headers of source files say, up to addresses and other parts that differ.
+HEADERS = {
+    "Apache-2.0": """under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at""",
+    "GPL-2.0": _GNU.format("General Public License", 2),
+    "GPL-3.0": _GNU.format("General Public License", 3),
+    "LGPL-3.0": _GNU.format("Lesser General Public License", 3),
+    "AGPL-3.0": _GNU.format("Affero General Public License", 3),
+}
+#: The paragraph by which a Creative Commons licence of version 4.0 is accepted; only the name differs.
+_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this
+Creative Commons {} 4.0 International Public License ("Public License"). To the extent this Public License may be interpreted as a
+contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and conditions, and the Licensor
+grants You such rights in consideration of benefits the Licensor receives from making the Licensed Material available under these
+terms and conditions."""
+COMMONS = {"CC-BY-4.0": "Attribution", "CC-BY-SA-4.0": "Attribution-ShareAlike", "CC-BY-NC-4.0": "Attribution-NonCommercial"}
+
 #: How notices name each licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -73,10 +103,40 @@ NAMES = {
 _SUBJECTS = ["", *(f"{this} {thing} is " for this in ("this", "the") for thing in ("work", "file", "software", "program", "project", "document", "text", "code"))]
 
 
+def licence_file(name: str) -> str:
+    """A whole licence as its publisher words it."""
+    return resources.files("fathom.llm").joinpath("licences", f"{name}.txt").read_text("utf-8")
+
+
+def _between(text: str, start: str, end: str | None) -> str:
+    at = text.index(start)
+    return text[at : text.index(end, at) if end else None]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(licence, text) for full texts and standard headers.
+
+    BSD texts name their owner in the last condition and the disclaimer, so they
+    are known by all conditions before that and the words that follow. The AGPL
+    shares the sections before its section 13 with the GPL, except for its name.
+    """
+    terms = {name: _between(licence_file(name), *ends) for name, ends in TERMS.items()}
+    shared = _between(terms["GPL-3.0"], "0. Definitions.", "13. Use with")
+    affero = shared.replace("version 3 of the GNU General", "version 3 of the GNU Affero General")
+    numbered = _between(licence_file("BSD-3-Clause"), "Redistribution and use", "3. Neither")
+    bsd = []
+    for conditions, third in ((numbered, "3. "), (re.sub(r"(?m)^\d\.", "", numbered), "")):
+        bsd.append(("BSD-2-Clause", f"{conditions} THIS SOFTWARE IS PROVIDED"))
+        bsd += [("BSD-3-Clause", f"{conditions} {third}{no}{names} of") for no in ("Neither the ", "The ") for names in ("name", "names")]
+    commons = [(name, _ACCEPTANCE.format(said)) for name, said in COMMONS.items()]
+    return [*FULL_TEXTS.items(), *terms.items(), ("AGPL-3.0", affero), *bsd, *commons, *HEADERS.items()]
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """(licence, text) for the full texts, notice lines built from ``NAMES``, and SPDX tags."""
+    """(licence, text) for full texts, standard headers, notice lines built from ``NAMES``, and SPDX tags."""
     notices = [(name, f"{subject}licensed under {said}") for name, ways in NAMES.items() for said in ways for subject in _SUBJECTS]
-    return [*FULL_TEXTS.items(), *notices, *((name, f"SPDX-License-Identifier: {name}") for name in NAMES)]
+    notices.append(("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'))
+    return [*long_texts(), *notices, *((name, f"SPDX-License-Identifier: {name}") for name in NAMES)]
 
 
 _WORDS = {a.encode(): b.encode() for a, b in EQUIVALENTS.items()}
