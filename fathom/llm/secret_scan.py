@@ -1,7 +1,7 @@
 """Credentials in documents, told apart by who else uses the same value.
 
-A value that many repositories of several owners contain is a copied example; a
-value that one owner alone has looks like a live credential. Only hashes of the
+A value that many repositories of several owners contain is a copied example; any
+other value looks like a live credential, however often its owner uses it. Only hashes of the
 values leave the tasks that read the texts.
 """
 
@@ -40,8 +40,8 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int3
 def find_secrets(text: str | None) -> list[dict]:
     """All spans of a whole text by start and kind, in code points, with ends exclusive.
 
-    A value of digits only, such as an account number, is reported without a
-    hash, so it is never taken for a live credential.
+    A bare number, such as an account number, also has the form of a hex value. It
+    is reported without a hash, so it is never taken for a live credential.
     """
     found = []
     if not text:
@@ -53,7 +53,7 @@ def find_secrets(text: str | None) -> list[dict]:
         for m in pattern.finditer(text):
             value = m[pattern.groups]
             if len(value) >= least:
-                digest = None if value.isdigit() else hashlib.sha256(value.rstrip(".").encode()).hexdigest()
+                digest = None if kind == "hex" and value.isdigit() else hashlib.sha256(value.rstrip(".").encode()).hexdigest()
                 places = (m.start(), m.end(), m.start(pattern.groups), m.end(pattern.groups))
                 found.append((m.start(), order, dict(zip(_SPAN.names, (kind, *places, digest), strict=True))))
     return [x[2] for x in sorted(found, key=lambda x: x[:2])]
@@ -69,12 +69,12 @@ def value_ownership(found: DataFrame, most_owners: int = 1, most_repositories: i
     """Distinct repositories and owners of each value, over the whole corpus.
 
     ``found`` has value_hash, repository and owner. A value is ``live`` (looks
-    like a real credential) if at most ``most_owners`` owners and
+    like a real credential) unless more than ``most_owners`` owners and more than
     ``most_repositories`` repositories contain it. Unknown owners count as one.
     """
     per_owner = found.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("n")).groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
     per_value = per_owner.groupBy("value_hash").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
-    return per_value.withColumn("live", (F.col("n_owners") <= most_owners) & (F.col("n_repositories") <= most_repositories))
+    return per_value.withColumn("live", (F.col("n_owners") <= most_owners) | (F.col("n_repositories") <= most_repositories))
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
@@ -82,7 +82,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
 
     Returns every input row with its columns except the text, plus ``spans`` (an
     array of kind, start, end, value_start, value_end, value_hash, in order) and
-    ``live_values`` (hashes of its owner-specific values; empty if it has none).
+    ``live_values`` (hashes of its values that are no copied examples; empty if it has none).
     Null and empty texts have no spans. These result columns replace input
     columns of the same name. Repeated rows stay, and count once as a repository.
     """
@@ -141,7 +141,7 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: replace owner-specific credentials by ``[secret]``; every document stays.
+    """Pipeline stage: replace credentials that look live by ``[secret]``; every document stays.
 
     Widely copied example values are left as they are. ``n_chars`` follows the new text.
     """
