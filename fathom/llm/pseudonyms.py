@@ -8,6 +8,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,26 @@ ROUNDS = 8
 KEY_SETTING = "fathom.pseudonyms.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_DATE = r"\d{4}-\d{2}-\d{2}(?![\w-])"
+_ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
+_SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-])"
+_PHONE = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+#: Groups of digits that may hold cards end where a number of another format starts.
+_OTHER = "|".join([_DATE, _ADDRESS, _SOCIAL, _PHONE])
 #: Formats by kind; a text is searched for all of them in one pass, the first that fits wins.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
-    "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
-    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "date": rf"(?<![\w-]){_DATE}",
+    "address": rf"(?<![\w.]){_ADDRESS}",
+    "social": rf"(?<![\w-]){_SOCIAL}",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w))*+",
 }
 PATTERN = "|".join(FORMATS.values())
+#: Lengths of card numbers, the most usual first.
+CARD_SIZES = (16, 15, 19, 18, 17, 14, 13)
+#: Steps after which a repeated permutation has all but surely come back to the values it may take.
+WALK = 100
 #: Dates are permuted within blocks of 270 x 270 days, counted from 1900.
 DATE_ORIGIN, DATE_SIDE = "1900-01-01", 270
 
@@ -77,6 +89,65 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), part), F.lit(0), lambda s, d: s + d)
 
 
+def walk(start: Column, move: Callable[[Column], Column], fits: Callable[[Column], Column]) -> Column:
+    """Repeat a permutation until its result fits, which permutes the values that fit."""
+
+    def step(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(_once(move(state["v"]), lambda v: F.struct(v.alias("v"), fits(v).alias("done"))))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), F.struct(start.alias("v"), F.lit(False).alias("done")), step)["v"]
+
+
+def permute_card(key: str, digits: Column, undo: bool = False) -> Column:
+    """Permute a card number among the valid ones of its length."""
+    body = permute_digits(key, F.left(digits, F.length(digits) - 1), undo)
+    return _once(body, lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+
+
+def card_places(digits: Column, bounds: Column) -> Column:
+    """Where valid card numbers stand (at, n) in the digits of groups that end at ``bounds``."""
+
+    def step(state: Column, i: Column) -> Column:
+        at = bounds[i]
+
+        def valid(ends: Column) -> Column:
+            sizes = F.array(*(F.lit(n) for n in CARD_SIZES))
+            return F.get(F.filter(sizes, lambda n: F.when(F.array_contains(ends, at + n), luhn_sum(F.substring(digits, at + 1, n)) % 10 == 0)), F.lit(0))
+
+        def add(n: Column) -> Column:
+            place = F.array(F.struct(at.alias("at"), n.alias("n")))
+            return F.when(n.isNull(), state).otherwise(F.struct((at + n).alias("free"), F.concat(state["places"], place).alias("places")))
+
+        return F.when(at < state["free"], state).otherwise(_once(_once(F.slice(bounds, i + 2, CARD_SIZES[2]), valid), add))
+
+    start = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<at:int,n:int>>").alias("places"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(bounds) - 2), start, step)["places"]
+
+
+def replace_cards(key: str, value: Column, digits: Column, undo: bool = False) -> Column:
+    """Permute each card number in groups of digits; the other groups stay.
+
+    The result has its cards in the same places, so that the change can be undone.
+    """
+
+    def move(places: Column) -> Callable[[Column], Column]:
+        def put(text: Column, p: Column) -> Column:
+            card = permute_card(key, F.substring(text, p["at"] + 1, p["n"]), undo)
+            return F.concat(F.left(text, p["at"]), card, F.substring(text, p["at"] + p["n"] + 1, F.length(text)))
+
+        return lambda text: F.aggregate(places, text, put)
+
+    def change(bounds: Column) -> Column:
+        def moved(places: Column) -> Column:
+            new = walk(digits, move(places), lambda d: card_places(d, bounds) == places)
+            return F.when(F.size(places) > 0, refill(value, new)).otherwise(value)
+
+        return _once(card_places(digits, bounds), moved)
+
+    sizes = F.transform(F.split(value, "[ -]"), F.length)
+    return _once(F.aggregate(sizes, F.array(F.lit(0)), lambda b, n: F.concat(b, F.array(F.element_at(b, -1) + n))), change)
+
+
 def refill(shape: Column, digits: Column) -> Column:
     """Put digits, in order, in the places of a formatted value's digits."""
 
@@ -108,8 +179,6 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     address = _once(
         sides, lambda s: F.concat_ws(".", *(x.cast("int").cast("string") for h in ("l", "r") for x in (F.floor(s[h] / 256), s[h] % 256)))
     )
-    body = F.left(digits, F.length(digits) - 1)
-    card = _once(permute_digits(key, body, undo), lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
     country = F.length(digits) - 10
     phone = F.concat(F.left(digits, country), permute_digits(key, F.right(digits, F.lit(10)), undo))
     whole = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in FORMATS.items()}
@@ -119,7 +188,7 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
         .when(whole["address"], address)
         .when(whole["social"], refill(value, permute_digits(key, digits, undo)))
         .when(whole["phone"], refill(value, phone))
-        .when(whole["card"] & (luhn_sum(digits) % 10 == 0), refill(value, card))
+        .when(whole["cards"], replace_cards(key, value, digits, undo))
         .otherwise(value)
     )
 
