@@ -23,15 +23,31 @@ _DATE = r"\d{4}-\d{2}-\d{2}(?![\w-])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
 _SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 _PHONE = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+_DAY = r"\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![\w-]|[./]\d)"
+_PAIRS, _TRIPLES = r"\d(?:[ .-]\d{2}){4}(?!\w)", r"\d{2}(?:[ -]\d{3}){2}(?!\w| \d{3}(?!\d))"
 #: Groups of digits that may hold cards end where a number of another format starts.
-_OTHER = "|".join([_DATE, _ADDRESS, _SOCIAL, _PHONE])
+_OTHER = "|".join([_DATE, _ADDRESS, _SOCIAL, _PHONE, _DAY, rf"\d{_PAIRS}", rf"\d{_TRIPLES}"])
+#: Account numbers (IBAN) by length.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in _IBAN_COUNTRIES.items())
+#: Country codes of phone numbers; all others have three digits.
+_COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_NEXT = rf"[ .-](?!\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]|{_DATE}|{_ADDRESS}|{_SOCIAL}|{_DAY})"
 #: Formats by kind; a text is searched for all of them in one pass, the first that fits wins.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "iban": rf"(?<!\w)(?:{_IBAN})(?!\w)",
     "date": rf"(?<![\w-]){_DATE}",
     "address": rf"(?<![\w.]){_ADDRESS}",
     "social": rf"(?<![\w-]){_SOCIAL}",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "abroad": rf"(?<![\w+])\+(?=\d(?:[ .()-]{{0,3}}\d){{7}})(?:\d{{8,15}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:{_NEXT}\d{{1,5}})?[ .-]?\d{{5,8}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\) ?\d{{1,4}})?(?:{_NEXT}\d{{1,4}}(?!\w)){{1,5}})(?!\w)",
+    "day": rf"(?<![\w./-]){_DAY}",
+    "home": rf"(?<![\w+])(?:0{_PAIRS}|[6-9]{_TRIPLES})",
     "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w))*+",
 }
 PATTERN = "|".join(FORMATS.values())
@@ -161,6 +177,63 @@ def refill(shape: Column, digits: Column) -> Column:
     return F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("n")), put)["out"]
 
 
+def permute_day(key: str, day: Column, undo: bool = False) -> Column:
+    """Permute a day, counted from ``DATE_ORIGIN``, within its block."""
+    size = F.lit(DATE_SIDE)
+    in_block = F.pmod(day, size * size)
+    moved = feistel(key, F.floor(in_block / size), in_block % size, size, size, undo)
+    return _once(moved, lambda s: (day - in_block + s["l"] * size + s["r"]).cast("int"))
+
+
+def replace_day(key: str, value: Column, digits: Column, undo: bool = False) -> Column:
+    """Permute a date that ends with its year, within its order and number of digits.
+
+    The day comes first, unless only the second number can be a day.
+    """
+    parts = F.split(value, "[./-]")
+    month_first = parts[1].cast("int") > 12
+    day, month = F.when(month_first, parts[1]).otherwise(parts[0]), F.when(month_first, parts[0]).otherwise(parts[1])
+    written = F.concat_ws("-", parts[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    origin = F.lit(DATE_ORIGIN).cast("date")
+    start = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), origin)
+
+    def numbers(n: Column) -> list[Column]:
+        date = F.date_add(origin, n)
+        d, m = F.dayofmonth(date), F.month(date)
+        return [F.when(month_first, m).otherwise(d), F.when(month_first, d).otherwise(m), F.year(date)]
+
+    def fits(n: Column) -> Column:
+        first, second, _ = numbers(n)
+        short = [F.length(x.cast("string")) <= F.length(p) for x, p in ((first, parts[0]), (second, parts[1]))]
+        return short[0] & short[1] & (month_first == (second > 12))
+
+    def write(n: Column) -> Column:
+        return refill(value, F.concat(*(F.lpad(x.cast("string"), F.length(parts[i]), F.lit("0")) for i, x in enumerate(numbers(n)))))
+
+    new = _once(walk(start, lambda n: permute_day(key, n, undo), fits), write)
+    return F.when(start.isNotNull(), new).otherwise(value)
+
+
+def iban_check(account: Column) -> Column:
+    """The two check digits that belong to an IBAN without spaces."""
+
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)
+
+    moved = F.concat(F.substring(account, 5, 40), F.left(account, F.lit(2)), F.lit("00"))
+    return F.lpad((98 - F.aggregate(F.split(moved, ""), F.lit(0), add)).cast("string"), 2, "0")
+
+
+def replace_iban(key: str, value: Column, digits: Column, undo: bool = False) -> Column:
+    """Permute the last 18 digits of a valid IBAN and renew its check digits; letters stay."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    own = F.substring(digits, 3, 40)
+    n = F.least(F.length(own), F.lit(18))
+    moved = F.concat(F.left(own, F.length(own) - n), permute_digits(key, F.right(own, n), undo))
+    new = _once(moved, lambda m: refill(value, F.concat(iban_check(refill(plain, F.concat(F.lit("00"), m))), m)))
+    return F.when(F.substring(plain, 3, 2) == iban_check(plain), new).otherwise(value)
+
+
 def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     """The pseudonym of one matched value; values that fail their format's checks stay as they are.
 
@@ -169,11 +242,7 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     name = F.substring(F.sha2(F.concat_ws(":", F.lit(key), F.lower(value), F.lit(key)), 256), 1, 12)
     day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(DATE_ORIGIN).cast("date"))
-    size = F.lit(DATE_SIDE)
-    in_block = F.pmod(day, size * size)
-    moved = feistel(key, F.floor(in_block / size), in_block % size, size, size, undo)
-    new_day = _once(moved, lambda s: (day - in_block + s["l"] * size + s["r"]).cast("int"))
-    date = F.date_format(F.date_add(F.lit(DATE_ORIGIN).cast("date"), new_day), "yyyy-MM-dd")
+    date = F.date_format(F.date_add(F.lit(DATE_ORIGIN).cast("date"), permute_day(key, day, undo)), "yyyy-MM-dd")
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     sides = feistel(key, octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536), undo)
     address = _once(
@@ -181,6 +250,8 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     )
     country = F.length(digits) - 10
     phone = F.concat(F.left(digits, country), permute_digits(key, F.right(digits, F.lit(10)), undo))
+    kept = F.when(value.startswith("+"), F.greatest(F.length(F.regexp_extract(value, _COUNTRY, 1)), F.length(digits) - 18)).otherwise(1)
+    other_phone = F.concat(F.left(digits, kept), permute_digits(key, F.right(digits, F.length(digits) - kept), undo))
     whole = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in FORMATS.items()}
     return (
         F.when(whole["email"], F.concat(name, F.lit("@example.invalid")))
@@ -188,6 +259,9 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
         .when(whole["address"], address)
         .when(whole["social"], refill(value, permute_digits(key, digits, undo)))
         .when(whole["phone"], refill(value, phone))
+        .when(whole["iban"], replace_iban(key, value, digits, undo))
+        .when(whole["day"], replace_day(key, value, digits, undo))
+        .when(whole["abroad"] | whole["home"], refill(value, other_phone))
         .when(whole["cards"], replace_cards(key, value, digits, undo))
         .otherwise(value)
     )
