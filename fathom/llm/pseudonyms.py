@@ -48,7 +48,7 @@ FORMATS = {
     "abroad": rf"(?<![\w+])\+(?=\d(?:[ .()-]{{0,3}}\d){{7}})(?:\d{{8,15}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:{_NEXT}\d{{1,5}})?[ .-]?\d{{5,8}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\) ?\d{{1,4}})?(?:{_NEXT}\d{{1,4}}(?!\w)){{1,5}})(?!\w)",
     "day": rf"(?<![\w./-]){_DAY}",
     "home": rf"(?<![\w+])(?:0{_PAIRS}|[6-9]{_TRIPLES})",
-    "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w))*+",
+    "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w)){{0,11}}+",
 }
 PATTERN = "|".join(FORMATS.values())
 #: Lengths of card numbers, the most usual first.
@@ -121,14 +121,24 @@ def permute_card(key: str, digits: Column, undo: bool = False) -> Column:
 
 
 def card_places(digits: Column, bounds: Column) -> Column:
-    """Where valid card numbers stand (at, n) in the digits of groups that end at ``bounds``."""
+    """Where valid card numbers stand (at, n) in the digits of groups that end at ``bounds``.
+
+    A card is one group, starts with groups of 4-4-4 or 4-6 digits, or fills all
+    groups. Other groupings would find cards in most tables of numbers.
+    """
 
     def step(state: Column, i: Column) -> Column:
         at = bounds[i]
 
         def valid(ends: Column) -> Column:
             sizes = F.array(*(F.lit(n) for n in CARD_SIZES))
-            return F.get(F.filter(sizes, lambda n: F.when(F.array_contains(ends, at + n), luhn_sum(F.substring(digits, at + 1, n)) % 10 == 0)), F.lit(0))
+            first, second, third = (F.get(ends, F.lit(k)) - at for k in range(3))
+            usual = (first == 4) & ((second == 8) & (third == 12) | (second == 10))
+
+            def grouped(n: Column) -> Column:
+                return F.array_contains(ends, at + n) & (usual | (first == n) | (at == 0) & (n == F.length(digits)))
+
+            return F.get(F.filter(sizes, lambda n: F.when(grouped(n), luhn_sum(F.substring(digits, at + 1, n)) % 10 == 0)), F.lit(0))
 
         def add(n: Column) -> Column:
             place = F.array(F.struct(at.alias("at"), n.alias("n")))
