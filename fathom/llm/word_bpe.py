@@ -31,12 +31,14 @@ from fathom.session import ship_package
 VOCABULARY = "word_bpe_49k.json"
 #: Texts encoded together.
 SLICE_ROWS = 200
-#: Entries that a worker keeps of words, of stretches of text and of token pairs before it starts anew.
-CACHE_ENTRIES = 600_000
-#: Longer words and stretches are not remembered.
+#: Entries that a worker keeps of words and of token pairs before it starts anew.
+CACHE_ENTRIES = 1_000_000
+#: Longer words are not remembered.
 CACHED_LETTERS = 64
 #: White space at which texts can be cut without changing their encoding.
 CHUNK = re.compile(r"[^ \t\n\r]+")
+#: Texts of these characters only need lower case before they are split into words: the printable ones of Latin-1.
+PLAIN = re.compile(r"[\t\n\r -~¡-ÿ]*")
 
 
 class PrefixTrie:
@@ -62,7 +64,7 @@ class WordEncoder:
     def __init__(self, vocabulary: dict[str, int], merges: list, word_end: str) -> None:
         self.ids, self.word_end = vocabulary, word_end
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
-        self.longest = max(map(len, vocabulary))
+        self.endings = {token[k:] for token in vocabulary for k in range(len(token))}
         self.adjoining: dict[tuple[str, str], bool] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -89,11 +91,15 @@ class WordEncoder:
 
     def last_token(self, word: str, n: int, path: list[str], end: str = "") -> str:
         """The last token of the first ``n`` letters, given those of all shorter prefixes. ``end`` marks a whole word."""
-        for length in range(min(n, self.longest), 0, -1):
-            token = word[n - length : n] + end
-            if token in self.ids and (length == n or self.adjoin(path[n - length], token)):
+        tokens, length = [], 1
+        while length <= n and (token := word[n - length : n] + end) in self.endings:
+            if token in self.ids:
+                tokens.append((length, token))
+            length += 1
+        for length, token in reversed(tokens):
+            if length == n or self.adjoin(path[n - length], token):
                 return token
-        raise ValueError(f"no token of the vocabulary ends {word[max(0, n - self.longest) : n]!r}")
+        raise ValueError(f"no token of the vocabulary ends {word[max(0, n - 100) : n]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word."""
@@ -112,7 +118,7 @@ class WordEncoder:
 
 
 class TextEncoder:
-    """Whole texts to ids. Stretches between white space are encoded once and remembered."""
+    """Whole texts to ids. Words and stretches between white space are encoded once and remembered."""
 
     def __init__(self, file: str) -> None:
         with open(file, encoding="utf-8") as stored:
@@ -123,7 +129,10 @@ class TextEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.pattern = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of a plain text, else its stretches between white space."""
+        return self.pattern.findall(text.lower()) if PLAIN.fullmatch(text) and "<|" not in text else CHUNK.findall(text)
 
     def _split(self, stretch: str) -> list[str]:
         """Words and special tokens of a stretch, in the vocabulary's own letters.
@@ -139,18 +148,18 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        stretches = [CHUNK.findall(text) for text in texts]
+        stretches = [self._cut(text) for text in texts]
         new = {s: self._split(s) for s in set(chain.from_iterable(stretches)).difference(self.known)}
-        words = self.words.encode(set(chain.from_iterable(new.values())).difference(self.known_words, self.special))
-        self.known_words |= {w: pack(f"<{len(ids)}I", *ids) for w, ids in words.items()}
-        self.known_words |= {w: pack("<I", i) for w, i in self.special.items()}
-        self.known |= {s: b"".join(map(self.known_words.__getitem__, found)) for s, found in new.items()}
+        words = set(chain.from_iterable(new.values()))
+        ids = {w: self.known[w] for w in words if w.isascii() and w in self.known}
+        ids |= {w: pack("<I", i) for w, i in self.special.items()}
+        ids |= {w: pack(f"<{len(found)}I", *found) for w, found in self.words.encode(words.difference(ids)).items()}
+        self.known |= {s: b"".join(map(ids.__getitem__, found)) for s, found in new.items()}
         encoded = [b"".join(map(self.known.__getitem__, found)) for found in stretches]
-        for cache, added in ((self.known, new), (self.known_words, words)):
-            for long in (s for s in added if len(s) > CACHED_LETTERS):
-                del cache[long]
-            if len(cache) > CACHE_ENTRIES:
-                cache.clear()
+        for long in (s for s in new if len(s) > CACHED_LETTERS):
+            del self.known[long]
+        if len(self.known) > CACHE_ENTRIES:
+            self.known.clear()
         return encoded
 
 
