@@ -67,10 +67,11 @@ def near_pairs(left: list[str], right: list[str], same: bool) -> tuple[np.ndarra
     codes = [np.array(words).view(np.uint32).reshape(len(words), -1) for words in (left, right)]
     letters = np.unique(np.concatenate([c.ravel() for c in codes]))
     width = min(len(letters), LETTER_COLUMNS)
+    kind = np.float32 if codes[1].shape[1] < 4096 else np.float64  # either holds the squares exactly
     counts = []
     for c in codes:
         cells = np.arange(len(c))[:, None] * width + np.searchsorted(letters, c) % width
-        counts.append(np.bincount(cells.ravel(), minlength=len(c) * width).reshape(len(c), width).astype(np.float32))
+        counts.append(np.bincount(cells.ravel(), minlength=len(c) * width).reshape(len(c), width).astype(kind))
     squares = [(c * c).sum(axis=1) for c in counts]
     distance = squares[0][:, None] + squares[1] - 2 * counts[0] @ counts[1].T
     a, b = np.nonzero(distance <= 2)
@@ -89,7 +90,7 @@ def word_blocks(counts: DataFrame) -> DataFrame:
     placed = counts.select("word", "n", F.length("word").alias("length"), held[0].alias("first"), held[1].alias("second"))
     cell = ["length", "first", "second"]
     parts = placed.groupBy(cell).agg(F.ceil(F.count("*") * F.col("length") / BLOCK_LETTERS).alias("parts"))
-    placed = placed.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("word"), "parts"))
+    placed = placed.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("word"), "parts")).repartition(*cell, "part")
     return placed.groupBy(*cell, "part").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
 
 
