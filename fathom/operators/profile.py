@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.numeric import finite_or_null
+from fathom.operators.moments import pair_moments
 
 
 def _q(name: str) -> Column:
@@ -168,30 +170,20 @@ def correlation_pairs(df: DataFrame, cols: list[str], ordered: bool = True) -> D
 
     ``ordered`` returns every ordered pair including the diagonal; otherwise
     only pairs (a, b) with a before b. r is null when n < 2 or either column is
-    constant over the pair's rows. Each row is unpivoted into its complete
-    pairs and partially aggregated per pair before the (tiny) exchange, which
-    keeps the plan small however many pairs there are.
+    constant over the pair's rows. One scan sums all pairs by matrix products.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in (cols[i:] if ordered else cols[i + 1 :])]
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), _q(a).cast("double").alias("x"), _q(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
-    )
-    long = df.select(F.inline(arr)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("cxy")
-    )
-    grid = df.sparkSession.createDataFrame(pairs, "a string, b string")
-    joined = grid.join(F.broadcast(stats), ["a", "b"], "left")
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))))
-    upper = joined.select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), r.alias("r"))
-    if ordered:
-        mirrored = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-        return upper.unionByName(mirrored)
-    return upper
+    found = pair_moments(df, [_q(c) for c in cols])
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            if i >= j and not ordered:
+                continue
+            n, r = 0, None
+            for m in found.values():
+                n, spread = int(m.n[i, j]), m.square[i, j] * m.square[j, i]
+                r = None if n < 2 or spread == 0 else 1.0 if i == j else float(m.cross[i, j] / np.sqrt(spread))
+            rows.append((a, b, n, r))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, n long, r double")
 
 
 def unpivot_values(df: DataFrame, cols: list[str], keep: list[str] | None = None, name: str = "column") -> DataFrame:

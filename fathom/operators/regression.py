@@ -1,7 +1,7 @@
 """Linear regression from distributed sufficient statistics.
 
 A least-squares fit and every full-batch gradient step depend on the data only
-through n, the column sums and the cross-product sums. One aggregate therefore
+through n, the column means and the centred cross-product sums. One aggregate therefore
 serves every step, every learning-rate setting and every fold: the driver only
 ever sees (d + 1) x (d + 1) numbers, and a 100,000-step descent is a matrix
 power, not 100,000 Spark jobs.
@@ -15,68 +15,44 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.operators.moments import pair_moments
+
 
 @dataclass
 class Moments:
-    """Raw moments of columns x_1..x_d: n, sums s_i and cross sums S_ij."""
+    """Row count, means and centred cross-product sums of columns."""
 
     names: list[str]
     n: float
-    s: np.ndarray
-    S: np.ndarray
-
-    def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.n - other.n, self.s - other.s, self.S - other.S)
+    mean: np.ndarray
+    centred: np.ndarray
 
-    @property
-    def mean(self) -> np.ndarray:
-        return self.s / self.n
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments over the rows of both."""
+        n = self.n + other.n
+        gap = other.mean - self.mean
+        centred = self.centred + other.centred + np.outer(gap, gap) * self.n * other.n / max(n, 1)
+        return Moments(self.names, n, self.mean + gap * other.n / max(n, 1), centred)
 
     @property
     def cov(self) -> np.ndarray:
-        """Population covariances; a column whose variance is only rounding error is constant and has none."""
-        m, square = self.mean, self.S / self.n
-        out = square - np.outer(m, m)
-        constant = np.diag(out) <= 1e-11 * np.diag(square)
-        out[constant, :] = out[:, constant] = 0.0
-        return out
+        """Population covariances; a constant column has exactly none."""
+        return self.centred / max(self.n, 1)
 
     def index(self, name: str) -> int:
         return self.names.index(name)
 
 
-def moment_exprs(cols: dict[str, Column]) -> list[Column]:
-    """Aggregate expressions for n, sums and upper-triangle cross sums."""
-    names = list(cols)
-    exprs = [F.count(F.lit(1)).alias("__n")]
-    exprs += [F.sum(cols[a]).alias(f"__s_{i}") for i, a in enumerate(names)]
-    for i, a in enumerate(names):
-        for j in range(i, len(names)):
-            exprs.append(F.sum(cols[a] * cols[names[j]]).alias(f"__S_{i}_{j}"))
-    return exprs
-
-
-def moments_from_row(row, names: list[str]) -> Moments:
-    d = len(names)
-    n = float(row["__n"] or 0)
-    s = np.array([float(row[f"__s_{i}"] or 0.0) for i in range(d)])
-    S = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            S[i, j] = S[j, i] = float(row[f"__S_{i}_{j}"] or 0.0)
-    return Moments(names, n, s, S)
+def collect_group_moments(df: DataFrame, group_col: str | None, cols: dict[str, Column]) -> dict[str, Moments]:
+    """Moments per value (as text) of a low-cardinality group column such as a fold. The columns must hold no nulls."""
+    found = pair_moments(df, list(cols.values()), group_col)
+    return {g: Moments(list(cols), float(m.n[0, 0]), np.diag(m.mean), m.cross) for g, m in found.items()}
 
 
 def collect_moments(df: DataFrame, cols: dict[str, Column]) -> Moments:
-    """One global aggregate of the moments (a single row reaches the driver)."""
-    row = df.agg(*moment_exprs(cols)).first()
-    return moments_from_row(row, list(cols))
-
-
-def collect_group_moments(df: DataFrame, group_col: str, cols: dict[str, Column]) -> dict:
-    """Moments per value of a low-cardinality group column (such as a fold)."""
-    rows = df.groupBy(group_col).agg(*moment_exprs(cols)).collect()
-    return {r[group_col]: moments_from_row(r, list(cols)) for r in rows}
+    """Moments over all rows (a single row reaches the driver)."""
+    empty = Moments(list(cols), 0.0, np.zeros(len(cols)), np.zeros((len(cols), len(cols))))
+    return collect_group_moments(df, None, cols).get("", empty)
 
 
 def ols_from_moments(m: Moments, features: list[str], target: str, rcond: float = 1e-10):
@@ -153,12 +129,6 @@ def gradient_descent(G: np.ndarray, c: np.ndarray, start: np.ndarray, rate: floa
     return out[:d]
 
 
-def mse_from_system(G: np.ndarray, c: np.ndarray, yy: float, b: np.ndarray) -> float:
-    """mean((X b - y)^2) from the Gram system."""
-    with np.errstate(all="ignore"):
-        return float(b @ G @ b - 2.0 * b @ c + yy)
-
-
 def unscale(beta: np.ndarray, mx: np.ndarray, sx: np.ndarray, my: float, sy: float):
     """Standardised coefficients back to raw units.
 
@@ -171,16 +141,10 @@ def unscale(beta: np.ndarray, mx: np.ndarray, sx: np.ndarray, my: float, sy: flo
 
 
 def sse_from_moments(m: Moments, features: list[str], target: str, a: float, w: np.ndarray) -> float:
-    """Sum of (y - a - w.x)^2 over the rows summarised by raw moments ``m``."""
+    """Sum of (y - a - w.x)^2 over the rows that ``m`` summarises."""
     idx = [m.index(f) for f in features]
     t = m.index(target)
-    S, s, n = m.S, m.s, m.n
+    C = m.centred
     with np.errstate(all="ignore"):
-        return float(
-            S[t, t]
-            - 2 * a * s[t]
-            - 2 * float(w @ S[idx, t])
-            + n * a * a
-            + 2 * a * float(w @ s[idx])
-            + float(w @ S[np.ix_(idx, idx)] @ w)
-        )
+        bias = m.mean[t] - a - float(w @ m.mean[idx])
+        return float(C[t, t] - 2 * float(w @ C[idx, t]) + float(w @ C[np.ix_(idx, idx)] @ w) + m.n * bias * bias)

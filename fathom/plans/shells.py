@@ -7,6 +7,9 @@ least squares and by cross-validated gradient descent on polynomial features.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,8 +271,8 @@ def _cv_table(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFram
 def cross_validate_shell_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, degree: int = 2):
     """Per (setting, fold) validation RMSE in rings and raw coefficients of each fit; also the total moments.
 
-    One grouped aggregate gives the raw moments of every fold; a fold's training
-    moments are the total minus the fold. Standardisation, descent, unscaling
+    One grouped aggregate gives the moments of every fold; a fold's training
+    moments are those of all other folds together. Standardisation, descent, unscaling
     and validation error all follow from those moments, so the whole
     7 x k grid costs one scan of the table.
     """
@@ -281,17 +284,16 @@ def cross_validate_shell_regression(spark: SparkSession, data_dir: str, k: int =
             cols[f"{c}^{p}" if p > 1 else c] = F.pow(F.col(c).cast("double"), F.lit(float(p))) if p > 1 else F.col(c).cast("double")
     cols["rings"] = F.col("rings").cast("double")
     per_fold = collect_group_moments(folded, "fold", cols)
-    total = None
-    for m in per_fold.values():
-        total = m if total is None else type(m)(m.names, total.n + m.n, total.s + m.s, total.S + m.S)
+    total = reduce(add, per_fold.values()) if per_fold else None
     rng = np.random.default_rng(seed)
     results = []
     for si, (rate, steps) in enumerate(CV_SETTINGS, start=1):
         for fold in range(1, k + 1):
-            valid = per_fold.get(fold)
-            if valid is None or total is None:
+            valid = per_fold.get(str(fold))
+            others = [m for f, m in per_fold.items() if f != str(fold)]
+            if valid is None or not others:
                 continue
-            train = total - valid
+            train = reduce(add, others)
             G, c, yy, mx, sx, my, sy = standardized_system(train, names, "rings")
             start = rng.standard_normal(len(names) + 1)
             beta = gradient_descent(G, c, start, rate, steps)
@@ -302,6 +304,15 @@ def cross_validate_shell_regression(spark: SparkSession, data_dir: str, k: int =
     return results, names, total
 
 
+def _setting_means(results: list) -> tuple[dict[int, float], int | None]:
+    """Mean RMSE of each setting over its folds, and the setting with the lowest (ties to the lower number)."""
+    means: dict = {}
+    for si, _, _, _, _, rmse, _, _ in results:
+        means.setdefault(si, []).append(rmse)
+    mean_rmse = {s: float(np.mean(v)) for s, v in means.items()}
+    return mean_rmse, min(((v, s) for s, v in mean_rmse.items() if np.isfinite(v)), default=(None, None))[1]
+
+
 def shell_age_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold cross-validated polynomial ring regression over seven descent settings.
 
@@ -309,12 +320,7 @@ def shell_age_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, seed
     setting's mean over folds and is_best marks the lowest (ties to the lower setting).
     """
     results, _, _ = cross_validate_shell_regression(spark, data_dir, k, seed)
-    means: dict = {}
-    for si, _, _, _, _, rmse, _, _ in results:
-        means.setdefault(si, []).append(rmse)
-    mean_rmse = {s: float(np.mean(v)) for s, v in means.items()}
-    finite = [(v, s) for s, v in mean_rmse.items() if np.isfinite(v)]
-    best = min(finite)[1] if finite else None
+    mean_rmse, best = _setting_means(results)
     rows = []
     for si, rate, steps, fold, n_valid, rmse, _, _ in results:
         mr = mean_rmse[si]
@@ -333,14 +339,13 @@ def shell_cv_coefficients(spark: SparkSession, data_dir: str, k: int = 5, seed:
     The refit reuses the moments of the cross-validation scan (their total), so
     it costs no further pass over the data.
     """
-    scores = shell_age_cv_regression(spark, data_dir, k, seed)
-    best = scores.filter("is_best").select("setting", "learning_rate", "steps").first()
-    _, names, total = cross_validate_shell_regression(spark, data_dir, k, seed)
+    results, names, total = cross_validate_shell_regression(spark, data_dir, k, seed)
+    best = _setting_means(results)[1]
     if best is None or total is None:
         return spark.createDataFrame([], "term string, coefficient double")
     G, c, _, mx, sx, my, sy = standardized_system(total, names, "rings")
-    start = np.random.default_rng((seed, best["setting"])).standard_normal(len(names) + 1)
-    beta = gradient_descent(G, c, start, best["learning_rate"], best["steps"])
+    start = np.random.default_rng((seed, best)).standard_normal(len(names) + 1)
+    beta = gradient_descent(G, c, start, *CV_SETTINGS[best - 1])
     a, w = unscale(beta, mx, sx, my, sy)
     rows = [("intercept", float(a))] + [(n, float(v)) for n, v in zip(names, w)]
     return spark.createDataFrame(rows, "term string, coefficient double")
