@@ -81,6 +81,15 @@ def model_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_samples(spark, data_dir).filter(well_formed)
 
 
+def complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled samples with all 109 finite values, listed or not, with these as one array ``features``."""
+    s = labelled_samples(spark, data_dir).filter(F.col("label").isNotNull() & F.col("clean"))
+    sizes = {"main_timechange": MAIN_TIMECHANGE_WIDTH, "historical": 1, "maxmin": MAXMIN_WIDTH}
+    for name, size in sizes.items():
+        s = s.filter(F.size(name) == size)
+    return s.withColumn("features", F.concat(*ARRAYS))
+
+
 def ingest_flare_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean labelled rows with the four named feature sets, ranked in stored order per dataset."""
     rows = model_samples(spark, data_dir)

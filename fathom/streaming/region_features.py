@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators.windows import events_near_readings, micros
-from fathom.plans.region_features import REBUILD_FLARE_FEATURES_SQL, maxmin_array, sample_window_aggregates, timechange_array
+from fathom.plans.region_features import REBUILD_FLARE_FEATURES_SQL, main_array, maxmin_array, sample_window_aggregates, timechange_array
 from fathom.sources.tables import HARP_MEASURES, read_table
 from fathom.streaming.common import latest_version, read_batches, run_available, run_folder, table_glob, write_batch
 from fathom.streaming.harp_dedup import READING_SCHEMA
@@ -31,7 +31,7 @@ LOG_SCHEMA = READING_SCHEMA + ", region_bucket int"
 
 def _features(samples: DataFrame, readings: DataFrame, spark: SparkSession) -> DataFrame:
     a = sample_window_aggregates(spark, "", samples=samples, readings=readings)
-    main = F.concat(F.array(*[F.col(f"{m}__24") for m in HARP_MEASURES]), timechange_array(a))
+    main = F.concat(main_array(), timechange_array(a))
     return a.select("sample_id", main.alias("main_timechange"), F.array(F.col("historical_sum")).alias("historical"), maxmin_array(a).alias("maxmin"))
 
 
