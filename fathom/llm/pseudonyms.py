@@ -8,6 +8,7 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +49,13 @@ FORMATS = {
     "abroad": rf"(?<![\w+])\+(?=\d(?:[ .()-]{{0,3}}\d){{7}})(?:\d{{8,15}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:{_NEXT}\d{{1,5}})?[ .-]?\d{{5,8}}|\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\) ?\d{{1,4}})?(?:{_NEXT}\d{{1,4}}(?!\w)){{1,5}})(?!\w)",
     "day": rf"(?<![\w./-]){_DAY}",
     "home": rf"(?<![\w+])(?:0{_PAIRS}|[6-9]{_TRIPLES})",
-    "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w)){{0,11}}+",
+    "cards": rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{_OTHER})\d++(?!\w))*+",
 }
 PATTERN = "|".join(FORMATS.values())
 #: Lengths of card numbers, the most usual first.
 CARD_SIZES = (16, 15, 19, 18, 17, 14, 13)
+#: Groups of digits that a card number can have, one digit each.
+MOST_GROUPS = max(CARD_SIZES)
 #: Steps after which a repeated permutation has all but surely come back to the values it may take.
 WALK = 100
 #: Dates are permuted within blocks of 270 x 270 days, counted from 1900.
@@ -120,58 +123,98 @@ def permute_card(key: str, digits: Column, undo: bool = False) -> Column:
     return _once(body, lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
 
 
-def card_places(digits: Column, bounds: Column) -> Column:
-    """Where valid card numbers stand (at, n) in the digits of groups that end at ``bounds``.
+def card_at_start(groups: Column, whole: Column) -> Column:
+    """The digits n and groups k of a valid card number that begins a list of digit groups, or null.
 
-    A card is one group, starts with groups of 4-4-4 or 4-6 digits, or fills all
-    groups. Other groupings would find cards in most tables of numbers.
+    A card is one group, starts with groups of 4-4-4 or 4-6 digits, or, if the
+    list is a ``whole`` run of groups, fills all of it. Other groupings would find
+    cards in most tables of numbers.
     """
 
-    def step(state: Column, i: Column) -> Column:
-        at = bounds[i]
+    def found(ends: Column) -> Column:
+        first, second, third = (F.get(ends, F.lit(k)) for k in range(3))
+        usual = (first == 4) & ((second == 8) & (third == 12) | (second == 10))
+        digits = F.array_join(groups, "")
 
-        def valid(ends: Column) -> Column:
-            sizes = F.array(*(F.lit(n) for n in CARD_SIZES))
-            first, second, third = (F.get(ends, F.lit(k)) - at for k in range(3))
-            usual = (first == 4) & ((second == 8) & (third == 12) | (second == 10))
+        def valid(n: Column) -> Column:
+            grouped = F.array_contains(ends, n) & (usual | (first == n) | whole & (n == F.element_at(ends, -1)))
+            return F.when(grouped, luhn_sum(F.left(digits, n)) % 10 == 0)
 
-            def grouped(n: Column) -> Column:
-                return F.array_contains(ends, at + n) & (usual | (first == n) | (at == 0) & (n == F.length(digits)))
+        size = F.get(F.filter(F.array(*(F.lit(n) for n in CARD_SIZES)), valid), F.lit(0))
+        return _once(size, lambda n: F.when(n.isNotNull(), F.struct(n.alias("n"), F.array_position(ends, n).cast("int").alias("k"))))
 
-            return F.get(F.filter(sizes, lambda n: F.when(grouped(n), luhn_sum(F.substring(digits, at + 1, n)) % 10 == 0)), F.lit(0))
+    first = F.length(groups[0])
+    ends = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda j: F.length(F.array_join(F.slice(groups, 1, j), "")))
+    return F.when((first == 4) | (first >= min(CARD_SIZES)) | whole, _once(ends, found))
 
-        def add(n: Column) -> Column:
-            place = F.array(F.struct(at.alias("at"), n.alias("n")))
-            return F.when(n.isNull(), state).otherwise(F.struct((at + n).alias("free"), F.concat(state["places"], place).alias("places")))
 
-        return F.when(at < state["free"], state).otherwise(_once(_once(F.slice(bounds, i + 2, CARD_SIZES[2]), valid), add))
+def find_cards(groups: Column) -> Column:
+    """The card numbers in a run of digit groups, from the left: their first group ``at``, n, k and ``free``, where the card before ends.
 
-    start = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<at:int,n:int>>").alias("places"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(bounds) - 2), start, step)["places"]
+    Whether a card begins at a group depends on the next few groups only.
+    """
+    card = "struct<at:int,n:int,k:int,free:int>"
+
+    def start(i: Column) -> Column:
+        whole = (i == 0) & (F.size(groups) <= MOST_GROUPS)
+        return _once(card_at_start(F.slice(groups, i + 1, MOST_GROUPS), whole), lambda c: F.when(c.isNotNull(), F.struct(i.alias("at"), c["n"].alias("n"), c["k"].alias("k"))))
+
+    def take(state: Column, c: Column) -> Column:
+        new = F.struct(c["at"].alias("at"), c["n"].alias("n"), c["k"].alias("k"), state["free"].alias("free"))
+        return F.when(c["at"] < state["free"], state).otherwise(F.struct((c["at"] + c["k"]).alias("free"), F.concat(state["cards"], F.array(new)).alias("cards")))
+
+    starts = F.filter(F.transform(F.sequence(F.lit(0), F.size(groups) - 1), start), lambda c: c.isNotNull())
+    return F.aggregate(starts, F.struct(F.lit(0).alias("free"), F.array().cast(f"array<{card}>").alias("cards")), take)["cards"]
 
 
-def replace_cards(key: str, value: Column, digits: Column, undo: bool = False) -> Column:
-    """Permute each card number in groups of digits; the other groups stay.
+def replace_card(key: str, groups: Column, card: Column, after: Column, undo: bool) -> Column:
+    """The digits of a card's pseudonym, such that the card is found again at the same place.
 
-    The result has its cards in the same places, so that the change can be undone.
+    ``after`` is where the next card begins. Only the unchanged groups around the
+    card, as far as another card could reach, take part in that check.
     """
+    low = F.greatest(card["free"], card["at"] - MOST_GROUPS)
+    high = F.least(after, card["at"] + card["k"] + MOST_GROUPS)
+    own = F.slice(groups, card["at"] + 1, card["k"])
+    before, behind = F.slice(groups, low + 1, card["at"] - low), F.slice(groups, card["at"] + card["k"] + 1, high - card["at"] - card["k"])
+
+    def regrouped(digits: Column) -> Column:
+        return F.transform(own, lambda g, j: F.substring(digits, F.length(F.array_join(F.slice(own, 1, j), "")) + 1, F.length(g)))
+
+    def fits(digits: Column) -> Column:
+        def check(around: Column) -> Column:
+            def at(i: Column) -> Column:
+                whole = (low + i == 0) & (high == F.size(groups)) & (high <= MOST_GROUPS)
+                return card_at_start(F.slice(around, i + 1, MOST_GROUPS), whole)
+
+            place = card["at"] - low
+            return ~F.exists(F.sequence(F.lit(0), place), lambda i: F.when(i < place, at(i).isNotNull()).otherwise(~at(i)["n"].eqNullSafe(card["n"])))
 
-    def move(places: Column) -> Callable[[Column], Column]:
-        def put(text: Column, p: Column) -> Column:
-            card = permute_card(key, F.substring(text, p["at"] + 1, p["n"]), undo)
-            return F.concat(F.left(text, p["at"]), card, F.substring(text, p["at"] + p["n"] + 1, F.length(text)))
+        return _once(F.concat(before, regrouped(digits), behind), check)
 
-        return lambda text: F.aggregate(places, text, put)
+    return walk(F.array_join(own, ""), lambda d: permute_card(key, d, undo), fits)
 
-    def change(bounds: Column) -> Column:
-        def moved(places: Column) -> Column:
-            new = walk(digits, move(places), lambda d: card_places(d, bounds) == places)
-            return F.when(F.size(places) > 0, refill(value, new)).otherwise(value)
 
-        return _once(card_places(digits, bounds), moved)
+def replace_cards(key: str, value: Column, undo: bool = False) -> Column:
+    """Permute each card number in a run of digit groups, however long; the other groups stay."""
 
-    sizes = F.transform(F.split(value, "[ -]"), F.length)
-    return _once(F.aggregate(sizes, F.array(F.lit(0)), lambda b, n: F.concat(b, F.array(F.element_at(b, -1) + n))), change)
+    def change(tokens: Column) -> Column:
+        def put(groups: Column) -> Column:
+            def written(cards: Column) -> Column:
+                def one(card: Column, j: Column) -> Column:
+                    after = F.coalesce(F.get(cards, j + 1)["at"], F.size(groups))
+                    shape = F.array_join(F.slice(tokens, card["at"] + 1, card["k"]), "")
+                    return F.concat(F.slice(tokens, card["free"] + 1, card["at"] - card["free"]), F.array(refill(shape, replace_card(key, groups, card, after, undo))))
+
+                last = F.element_at(cards, -1)
+                rest = F.slice(tokens, last["at"] + last["k"] + 1, F.size(tokens))
+                return F.when(F.size(cards) > 0, F.array_join(F.concat(F.flatten(F.transform(cards, one)), rest), "")).otherwise(value)
+
+            return _once(find_cards(groups), written)
+
+        return _once(F.transform(tokens, lambda t: F.translate(t, " -", "")), put)
+
+    return _once(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), change)
 
 
 def refill(shape: Column, digits: Column) -> Column:
@@ -272,7 +315,7 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
         .when(whole["iban"], replace_iban(key, value, digits, undo))
         .when(whole["day"], replace_day(key, value, digits, undo))
         .when(whole["abroad"] | whole["home"], refill(value, other_phone))
-        .when(whole["cards"], replace_cards(key, value, digits, undo))
+        .when(whole["cards"], replace_cards(key, value, undo))
         .otherwise(value)
     )
 
@@ -299,6 +342,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", undo: bool =
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its personal values replaced, under the key in ``fathom.pseudonyms.key``."""
+    """Every document with its personal values replaced, under the key in ``fathom.pseudonyms.key``.
+
+    Without that setting each call draws a key of its own and forgets it: values
+    are linked within the result, but nobody can undo them.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "fathom"))
+    return pseudonymise(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
