@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.shared import read_table
+from fathom.llm.shared import read_table, save
 
 #: Rates above this are drawn as a sum of equal parts, which keeps exp(-rate) far from zero.
 LARGEST_PART = 8.0
@@ -74,6 +74,8 @@ def mix_sources(
     sized = counts.join(given, F.col(source_col).eqNullSafe(F.col("__source")))
     total, all_weight = sized.select(F.sum("n"), F.sum("weight")).first()
     rates = sized.select("__source", (F.col("weight") * float(size or total or 0) / F.lit(all_weight or 1.0) / F.col("n")).alias("__rate"))
+    # Read back from storage, the rates have a known size: Spark sends them to the documents if that is small.
+    rates = save(rates, "source-rates")
     kept = [c for c in docs.columns if c not in ("copy", "shuffle_key")]
     rated = docs.select(*kept).join(rates, F.col(source_col).eqNullSafe(F.col("__source")))
     key = F.coalesce(F.xxhash64(id_col) + F.when(F.col(id_col).isNotNull(), 0), F.xxhash64(*kept))

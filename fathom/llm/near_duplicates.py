@@ -117,7 +117,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parity.append(parity_map(members))
             longs = pa.list_(pa.int64())
             columns = [pa.array(sizes, pa.int64()), *(pa.array(v, pa.binary()) for v in (digests, minima, bands)), pa.array(bits, longs), pa.array(parity, longs)]
-            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["id", "n_shingles", "digest", "minima", "bands", "bits", "parity"])
+            names = ["id", "doc", "n_shingles", "digest", "minima", "bands", "bits", "parity"]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], names=names)
 
 
 def _split_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,6 +220,15 @@ def _differences(column: str, words: int) -> Column:
     return sum((F.bit_count(F.col(f"l.{column}")[k].bitwiseXOR(F.col(f"r.{column}")[k])) for k in range(words)), F.lit(0))
 
 
+def with_row_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``row_key``: the id, or for ids that several rows share, a hash of id and text. Rows without an id have none."""
+    key = F.col(id_col).cast("long")
+    repeated = docs.groupBy(key.alias("repeated")).agg(F.count("*").alias("n")).where("n > 1 and repeated is not null")
+    found = docs.join(save(repeated.select("repeated"), "repeated-ids"), key == F.col("repeated"), "left")
+    own = F.when(F.col("repeated").isNotNull(), F.xxhash64(key, F.col(text_col).cast("string"))).otherwise(key)
+    return found.withColumn("row_key", own).drop("repeated")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -226,18 +236,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (the smallest id of its group) and ``kept`` (true for that smallest id).
     Null and empty texts are linked with nothing and kept. Rows without an id are
     never linked; they are kept with a null component. Rows that repeat an id
-    each follow their own text.
+    each follow their own text. ``row_key`` (see ``with_row_keys``) tells them apart.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    layout = "id long, n_shingles long, digest binary, minima binary, bands binary, bits array<long>, parity array<long>"
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = with_row_keys(texts, "doc").select(F.col("row_key").alias("id"), "text", "doc")
+    layout = "id long, doc long, n_shingles long, digest binary, minima binary, bands binary, bits array<long>, parity array<long>"
     sketches = save(texts.mapInArrow(_sketch, layout), "sketches")
     usable = sketches.where("id is not null and digest is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "minima", "bands", "bits", "parity")).alias("first"))
-    classes = save(first.select("digest", "first.*"), "classes")
+    first = usable.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "minima", "bands", "bits", "parity")).alias("first"), F.min("doc").alias("lowest"))
+    classes = save(first.select("digest", "lowest", "first.*"), "classes")
 
-    texts = texts.where("id is not null")
+    texts = texts.where("id is not null").select("id", "text")
     keys = classes.select("id", "bands").mapInArrow(_split_bands, "key long, id long")
     crowds = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = save(keys.join(crowds, "key"), "buckets")
@@ -255,15 +266,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if not found.isEmpty():
             groups = connected_components(links.unionByName(found))
 
-    placed = classes.select("digest", "id").join(groups, "id", "left")
-    placed = placed.select("digest", F.coalesce("component", "id").alias("component"))
-    found = sketches.select("id", "n_shingles", "digest").join(placed, "digest", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    placed = classes.select("digest", "id", "lowest").join(groups, "id", "left")
+    placed = placed.select("digest", "lowest", F.coalesce("component", "id").alias("component"))
+    if not classes.where("id <> lowest").isEmpty():
+        smallest = placed.groupBy("component").agg(F.min("lowest").alias("smallest"))
+        placed = placed.join(smallest, "component").withColumn("component", F.col("smallest"))
+    found = sketches.select("id", "doc", "n_shingles", "digest").join(placed.select("digest", "component"), "digest", "left")
+    component = F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc"))
     return found.select(
-        F.col("id").alias(id_col),
+        F.col("doc").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+        F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept"),
+        F.col("id").alias("row_key"),
     )
 
 
@@ -275,7 +290,9 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pipeline stage: keep the document with the smallest id of each near-duplicate group.
 
-    Rows that repeat an id are one document: they stay if any of them is kept.
+    Rows without an id or without words stay. Of rows that repeat an id, those
+    with the text that is kept stay.
     """
-    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = near_duplicates(docs).where("not kept").select("row_key").distinct()
+    keyed = with_row_keys(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    return keyed.join(dropped, "row_key", "left_anti").select("row.*")

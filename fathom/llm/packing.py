@@ -55,14 +55,14 @@ def cut(length: int, most: int) -> list[tuple[int, int]]:
 def tokenize(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text", most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``most`` token ids from every whole text, each text closed by an end token.
 
-    Columns: the id, piece, start, length, tokens (little-endian unsigned 32-bit
+    Columns: the id, row_number (tells rows of one id apart), piece, start, length, tokens (little-endian unsigned 32-bit
     ids) and ``task`` with ``task_rank``, the piece's place among those of its
     length in the task that made it. Null and empty texts give one end token.
     """
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = load_encoder(tokenizer_dir), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, task, seen, row = load_encoder(tokenizer_dir), TaskContext.get().partitionId(), defaultdict(int), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -70,14 +70,15 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_c
                 for key, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
                     ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), most)):
-                        rows.append((key, piece, start, length, ids[start : start + length].tobytes(), task, seen[length]))
+                        rows.append((key, (task << 40) + row, piece, start, length, ids[start : start + length].tobytes(), task, seen[length]))
                         seen[length] += 1
+                    row += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], names=names)
 
-    names = ["id", "piece", "start", "length", "tokens", "task", "task_rank"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+    names = ["id", "row_number", "piece", "start", "length", "tokens", "task", "task_rank"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    layout = "id long, piece int, start long, length long, tokens binary, task int, task_rank long"
+    layout = "id long, row_number long, piece int, start long, length long, tokens binary, task int, task_rank long"
     return rows.mapInArrow(encode, layout).withColumnRenamed("id", id_col)
 
 
@@ -150,6 +151,12 @@ def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pipeline stage: the token ids of every piece, with its sequence and its offset there."""
+    """Pipeline stage: the token ids of every piece, with its sequence and its offset there.
+
+    Copies of a document have the same doc_id and different row numbers. The
+    sequences come in random order, each whole in one partition.
+    """
     pieces = save(tokenize(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]), "pieces")
-    return assign_sequences(pieces).select("doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset")
+    placed = assign_sequences(pieces).select("doc_id", "row_number", "piece", "start", "length", "tokens", "sequence_id", "offset")
+    order = F.xxhash64("sequence_id", F.lit("order"))
+    return placed.withColumn("order", order).repartition("order").sortWithinPartitions("order", "sequence_id", "offset").drop("order")

@@ -144,11 +144,15 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Pipeline stage: replace credentials that look live by ``[secret]``; every document stays.
 
     Widely copied example values are left as they are. ``n_chars`` follows the new text.
+    Each row is treated by its own text, whatever its id.
     """
-    live = scan_secrets(docs).where(F.size("live_values") > 0).select("doc_id", F.explode("live_values").alias("v"))
-    live = live.groupBy("doc_id").agg(F.collect_set("v").alias("live_values"))
-    rest = [c for c in docs.columns if c != "text"]
-    rows = docs.join(live, "doc_id", "left").select("text", "live_values", *rest)
-    layout = ", ".join(["text string", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text")])
-    out = rows.mapInArrow(_redact, layout).withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")))
-    return out.select(*docs.columns)
+    text_key = F.md5(F.col("text").cast("binary"))
+    scanned = scan_secrets(docs.select("doc_id", "source", "text", text_key.alias("text_key")))
+    live = scanned.where(F.size("live_values") > 0).groupBy("text_key").agg(F.first("live_values").alias("__live"))
+    rest = [F.col(c).alias(f"c{k}") for k, c in enumerate(docs.columns)]
+    rows = docs.select("text", *rest).join(live, text_key == F.col("text_key"), "left").drop("text_key")
+    rows = rows.select("text", "__live", *[f"c{k}" for k in range(len(rest))])
+    layout = ", ".join(["text string", *(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[2:])])
+    out = rows.mapInArrow(_redact, layout)
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("text").isNotNull(), F.length("text").cast("long"))}
+    return out.select(*[changed.get(c, F.col(f"c{k}")).alias(c) for k, c in enumerate(docs.columns)])

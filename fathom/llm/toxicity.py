@@ -150,6 +150,11 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     return np.sort(np.array([r["word"] for r in best.select("word").collect()], dtype=np.int64).view(np.uint64))
 
 
+def text_digest(text: Column) -> Column:
+    """What equal texts share; a null text counts as empty."""
+    return F.md5(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
+
+
 def featurize(texts: DataFrame, learned: np.ndarray) -> DataFrame:
     """The id of every (text, id) row with the features of its whole text."""
 
@@ -158,9 +163,10 @@ def featurize(texts: DataFrame, learned: np.ndarray) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 columns = text_features(part.column(0), learned).T
-                yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, columns)], names=["id", *FEATURES])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *map(pa.array, columns)], names=["id", "text_md5", *FEATURES])
 
-    return save(texts.select("text", "id").mapInArrow(features, "id long, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity-features")
+    rows = texts.select("text", "id", text_digest(F.col("text")))
+    return save(rows.mapInArrow(features, "id long, text_md5 string, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity-features")
 
 
 def score_toxicity(
@@ -173,7 +179,7 @@ def score_toxicity(
     trees: int = 12,
     depth: int = 3,
 ) -> DataFrame:
-    """Score the whole text of every row between 0 and 1: columns id, score and predicted (0 or 1).
+    """Score the whole text of every row between 0 and 1: columns id, text_md5, score and predicted (0 or 1).
 
     ``labels`` (id, label) may cover some documents; ids that are null or carry
     both labels are left out. The trees fit on a hash sample of at most about
@@ -194,7 +200,7 @@ def score_toxicity(
     total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, total):
         share = positive / total if total else 0.0
-        return features.select(F.col("id").alias(id_col), F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
+        return features.select(F.col("id").alias(id_col), "text_md5", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     sample = assembler.transform(rows).select("features", "label", (F.col("part") % 4 == 0).alias("calibrates"))
     fitting = sample.where("not calibrates")
@@ -204,8 +210,8 @@ def score_toxicity(
     margin = vector_to_array("rawPrediction")[1]
     calibration = model.transform(sample.where("calibrates")).select(margin.alias("margin"), "label")
     curve = IsotonicRegression(featuresCol="margin").fit(calibration if not calibration.isEmpty() else model.transform(sample).select(margin.alias("margin"), "label"))
-    scored = model.transform(assembler.transform(features)).select("id", margin.alias("margin"))
-    scored = curve.transform(scored).select(F.col("id").alias(id_col), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+    scored = model.transform(assembler.transform(features)).select("id", "text_md5", margin.alias("margin"))
+    scored = curve.transform(scored).select(F.col("id").alias(id_col), "text_md5", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -224,8 +230,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pipeline stage: documents with a toxicity score of 0.5 or more go; all others stay whole.
 
-    Rows that repeat an id go if any of them is rejected.
+    Each row is judged by its own text, whatever its id.
     """
     labels = read_table(spark, sf_dir, "labels").where(~_held_out())
-    rejected = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    rejected = score_toxicity(docs, labels).where("predicted = 1").select("text_md5").distinct()
+    return docs.join(rejected, text_digest(F.col("text")) == F.col("text_md5"), "left_anti")
