@@ -184,14 +184,17 @@ def _images(pdf: pd.DataFrame) -> np.ndarray:
     return np.stack(pdf["pixels"].to_numpy()).astype(np.float64).reshape(-1, 1, 28, 28)
 
 
-def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float, batch: int, order_col: str):
-    """One epoch of mini-batch steps in ``order_col`` order; returns (weights, mean training loss per image)."""
+def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float, batch: int, order_col: str, velocity: np.ndarray | None = None):
+    """One epoch of mini-batch steps in ``order_col`` order; returns (weights, velocity, mean training loss per image).
+
+    Hand the velocity to the next epoch, so that momentum carries on.
+    """
     spark = rows.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(flat)
+    bc = spark.sparkContext.broadcast((flat, np.zeros_like(flat) if velocity is None else velocity))
 
     def fit(parts):
-        w, v, loss, n, held = bc.value, {}, 0.0, 0, []
+        w, v, loss, n, held = bc.value[0], unpack(bc.value[1].copy()), 0.0, 0, []
         for pdf in itertools.chain(parts, [None]):
             held += [] if pdf is None else [pdf]
             rest = pd.concat(held) if held else None
@@ -203,12 +206,12 @@ def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float,
                 w, part = local_epoch(w, _images(now), now["label"].to_numpy().astype(int), rate, momentum, batch, v)
                 loss, n = loss + part, n + whole
             held = [rest.iloc[whole:]]
-        yield pd.DataFrame({"n": [n], "loss": [loss], "w": [w.astype(np.float64).tolist()]})
+        yield pd.DataFrame({"n": [n], "loss": [loss], "w": [w.astype(np.float64).tolist()], "v": [pack(v).astype(np.float64).tolist()]})
 
     ordered = rows.select("pixels", "label", order_col).repartition(1).sortWithinPartitions(order_col)
-    done = ordered.mapInPandas(fit, "n long, loss double, w array<double>").first()
+    done = ordered.mapInPandas(fit, "n long, loss double, w array<double>, v array<double>").first()
     bc.unpersist()
-    return np.array(done["w"]), done["loss"] / max(1, done["n"])
+    return np.array(done["w"]), np.array(done["v"]), done["loss"] / max(1, done["n"])
 
 
 def evaluate(rows: DataFrame, flat: np.ndarray):

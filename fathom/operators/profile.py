@@ -55,12 +55,13 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
     brackets = [(c, q, (int(counts[c]) - 1) * q) for c in cols if counts[c] for q in probs]
     if not brackets:
         return {c: {q: None for q in probs} for c in cols}
-    aggs = []
-    for i, (c, _, pos) in enumerate(brackets):
+    ends: dict[str, list[float]] = {}
+    for c, _, pos in brackets:
         n = int(counts[c])
-        ends = [max(math.floor(pos) / n - eps, 0.0), min((math.ceil(pos) + 1) / n + eps, 1.0)]
-        aggs.append(F.percentile_approx(_q(c).cast("double"), F.array(*[F.lit(float(g)) for g in ends]), accuracy).alias(f"b{i}"))
-    bounds = list(df.agg(*aggs).first())
+        ends.setdefault(c, []).extend([max(math.floor(pos) / n - eps, 0.0), min((math.ceil(pos) + 1) / n + eps, 1.0)])
+    aggs = [F.percentile_approx(_q(c).cast("double"), F.array(*map(F.lit, shares)), accuracy) for c, shares in ends.items()]
+    found_ends = [v for values in df.agg(*aggs).first() for v in values]
+    bounds = list(zip(found_ends[::2], found_ends[1::2]))
     found = _order_statistics(df, [(c, pos, *bounds[i]) for i, (c, _, pos) in enumerate(brackets)])
     out: dict = {c: {q: None for q in probs} for c in cols}
     for (c, q, pos), (low, high) in zip(brackets, found):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.numeric import is_finite
+from fathom.operators.sketches import column_sketches, merge_sketches, sketch_quantile
 from fathom.sources.tables import HARP_MEASURES, read_table
 
 
@@ -68,3 +69,26 @@ def harp_measure_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     return long.groupBy("harp_id", "measure").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "harp_id", "measure", F.col("n").cast("long"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def monthly_measure_sketches(readings: DataFrame) -> DataFrame:
+    """A quantile sketch of every measure for each month of readings: month, column, n and sketch."""
+    return column_sketches(readings.dropDuplicates(["reading_id"]).withColumn("month", F.trunc("t_rec", "month")), HARP_MEASURES, ["month"])
+
+
+def harp_monthly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of every measure in each month, and over all months (null) from the months' merged sketches."""
+    monthly = monthly_measure_sketches(read_table(spark, data_dir, "harp_readings"))
+    total = merge_sketches(monthly).withColumn("month", F.lit(None).cast("date"))
+    quartiles = [sketch_quantile("sketch", q).alias(name) for q, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    return monthly.unionByName(total).select("month", F.col("column").alias("measure"), "n", *quartiles)
+
+
+def update_measure_sketches(spark: SparkSession, new_readings: DataFrame, store: str, batch: str) -> DataFrame:
+    """Add one delivery's sketches to a stored table and return the merged ones of all deliveries.
+
+    Earlier readings are not read again. A repeated ``batch`` replaces its own sketches.
+    """
+    own = column_sketches(new_readings, HARP_MEASURES).withColumn("batch", F.lit(batch))
+    own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store)
+    return merge_sketches(spark.read.parquet(store))
