@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from importlib import resources
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -176,25 +178,25 @@ def openings(texts: Iterable[str | None]) -> dict[bytes, list[int]]:
     return {opening: sorted(sizes) for opening, sizes in found.items()}
 
 
-def _line_at(data: bytes, word: int) -> int:
-    """The line that holds a word, both counted from 0."""
-    for k, line in enumerate(data.split(b"\n")):
-        normal = normal_form(line)
-        word -= normal.count(b" ") + 1 if normal else 0
-        if word < 0:
-            return k
-    return 0
+def _words_up_to_lines(data: bytes) -> list[int]:
+    """For each line, how many words it and all lines before it hold."""
+    normals = map(normal_form, data.split(b"\n"))
+    return list(accumulate(normal.count(b" ") + 1 if normal else 0 for normal in normals))
 
 
 def passages(data: bytes, normal: bytes, starts: dict[bytes, list[int]]) -> Iterator[tuple[str, int, bytes]]:
     """(unit, first line, digest) wherever a longer known text may start."""
     padded = b" %b " % normal
+    upto: list[int] = []
     for opening, sizes in starts.items():
-        at = padded.find(opening)
+        at, counted, word = padded.find(opening), 0, 0
         while at >= 0:
             ends = [end for size in sizes if padded[(end := at + 1 + size) : end + 1] == b" "]
-            line = _line_at(data, padded.count(b" ", 0, at)) if ends else 0
-            yield from (("passage", line, digest(padded[at + 1 : end])) for end in ends)
+            if ends:
+                upto = upto or _words_up_to_lines(data)
+                word, counted = word + padded.count(b" ", counted, at), at
+                line = bisect_right(upto, word)
+                yield from (("passage", line if line < len(upto) else 0, digest(padded[at + 1 : end])) for end in ends)
             at = padded.find(opening, at + 1)
 
 
