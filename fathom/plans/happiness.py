@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.numeric import safe_corr
+from fathom.functions.numeric import is_finite, safe_corr
 from fathom.operators.regression import gradient_descent
 from fathom.sources.tables import read_table
 
@@ -134,6 +134,47 @@ FROM s
 """
 
 
+def happiness_within_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does life evaluation rise as a country grows richer, or only differ between rich and poor countries?
+
+    ``within_slope`` compares the years of each entity with that entity's own means, ``between_slope`` the
+    entities' means with each other. Each is null where incomes do not differ in that way. Moments are
+    gathered per entity first, so both slopes come from one small row for each.
+    """
+    df = read_table(spark, data_dir, "country_indicators")
+    pairs = latest_per_entity_year(df.filter(is_finite(F.col(SCORE)) & is_finite(F.col(INCOME))), [SCORE, INCOME])
+    x, y = F.col(INCOME), F.col(SCORE)
+    each = pairs.groupBy("entity").agg(
+        F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        F.when(F.max(x) > F.min(x), F.var_pop(x)).alias("vx"), F.covar_pop(x, y).alias("cxy"),
+    )
+    moving = F.col("vx").isNotNull()
+    # Means of the same incomes may differ in their last digits.
+    apart = F.max("mx") - F.min("mx") > 1e-12 * F.max(F.abs("mx"))
+    return each.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+        F.count("*").alias("entities"),
+        F.try_divide(F.sum(F.when(moving, F.col("n") * F.col("cxy"))), F.sum(F.col("n") * F.col("vx"))).alias("within_slope"),
+        F.when(apart, F.try_divide(F.covar_pop("mx", "my"), F.var_pop("mx"))).alias("between_slope"),
+    )
+
+
+HAPPINESS_WITHIN_ENTITIES_SQL = """
+WITH f AS (
+  SELECT * FROM country_indicators WHERE isfinite(cantril_ladder_score) AND isfinite(gdp_per_capita_ppp)
+), d AS (
+  SELECT entity, arg_max(gdp_per_capita_ppp, row_id) AS x, arg_max(cantril_ladder_score, row_id) AS y
+  FROM f GROUP BY entity, year
+), c AS (
+  SELECT *, x - avg(x) OVER (PARTITION BY entity) AS dx, y - avg(y) OVER (PARTITION BY entity) AS dy FROM d
+), m AS (SELECT avg(x) AS mx, avg(y) AS my FROM d GROUP BY entity)
+SELECT count(*) AS n, count(DISTINCT entity) AS entities,
+  CASE WHEN sum(dx * dx) > 0 THEN sum(dx * dy) / sum(dx * dx) END AS within_slope,
+  (SELECT CASE WHEN var_pop(mx) > 0 THEN covar_pop(mx, my) / var_pop(mx) END FROM m) AS between_slope
+FROM c
+"""
+
+
 def happiness_response_curve(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
     """Fitted life evaluation at evenly spaced income levels from 0 to the largest income."""
     pairs = score_income_pairs(spark, data_dir)

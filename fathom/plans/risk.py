@@ -7,10 +7,11 @@ fairness jobs compare true and false positive rates across race groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.labels import risk_score_label as score_label, strip
+from fathom.functions.numeric import safe_div
 from fathom.operators import metrics, profile
 from fathom.operators.clean import drop_sparse_columns
 from fathom.operators.encoding import (
@@ -446,6 +447,56 @@ SELECT "group", tpr, fpr, tpr_gap, fpr_gap, max(tpr_gap) OVER () AS max_tpr_gap,
 """
 
 
+def risk_equal_opportunity_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk score from which to flag each race group, so that its re-offenders are found as often as all are now.
+
+    ``target_tpr`` is the share of all re-offenders scored 'High'. A group's ``cutoff`` is the largest decile that
+    flags at least that share of its own re-offenders; ``fpr`` beside ``old_fpr`` shows the price in false alarms.
+    Groups without re-offenders have no cutoff.
+    """
+    df = _labelled(risk_rows(spark, data_dir)).filter(F.col("is_recid").isin(0, 1) & F.col("decile_score").between(1, 10) & F.col("score").isNotNull())
+    again, high, decile = F.col("is_recid") == 1, F.col("score") == 1, F.col("decile_score")
+
+    def flagged(who: Column) -> Column:
+        """How many of them each cut-off from 1 to 10 flags."""
+        return F.array(*[F.count_if(who & (decile >= t)) for t in range(1, 11)])
+
+    groups = df.groupBy(strip(F.col("race")).alias("group")).agg(
+        F.count_if(again & high).alias("tp"), F.count_if(~again & high).alias("fp"), flagged(again).alias("hits"), flagged(~again).alias("alarms")
+    )
+    overall = Window.partitionBy()
+    positives, negatives = F.col("hits")[0], F.col("alarms")[0]
+    rated = groups.withColumn("target_tpr", safe_div(F.sum("tp").over(overall), F.sum(positives).over(overall)))
+    enough = [F.when(safe_div(F.col("hits")[t - 1], positives) >= F.col("target_tpr"), F.lit(t)) for t in range(1, 11)]
+    at = rated.withColumn("cutoff", F.when(positives > 0, F.greatest(*enough)))
+    return at.select(
+        "group",
+        "target_tpr",
+        safe_div(F.col("tp"), positives).alias("old_tpr"),
+        safe_div(F.col("fp"), negatives).alias("old_fpr"),
+        "cutoff",
+        *[F.when(F.col("cutoff").isNotNull(), safe_div(F.col(c)[F.col("cutoff") - 1], F.col(c)[0])).alias(name) for c, name in (("hits", "tpr"), ("alarms", "fpr"))],
+    )
+
+
+RISK_EQUAL_OPPORTUNITY_CUTOFFS_SQL = f"""
+WITH r AS (
+  SELECT trim(race) AS g, is_recid AS again, decile_score AS decile, {_SCORE_SQL} AS high FROM risk_assessments
+  WHERE is_recid IN (0, 1) AND decile_score BETWEEN 1 AND 10 AND {_SCORE_SQL} IS NOT NULL
+), target AS (SELECT coalesce(avg(high) FILTER (WHERE again = 1), 0) AS tpr FROM r),
+old AS (
+  SELECT g, coalesce(avg(high) FILTER (WHERE again = 1), 0) AS old_tpr, coalesce(avg(high) FILTER (WHERE again = 0), 0) AS old_fpr
+  FROM r GROUP BY g
+), c AS (
+  SELECT g, t, avg(CAST(decile >= t AS INTEGER)) FILTER (WHERE again = 1) AS tpr,
+    coalesce(avg(CAST(decile >= t AS INTEGER)) FILTER (WHERE again = 0), 0) AS fpr
+  FROM r, range(1, 11) s(t) GROUP BY g, t
+), best AS (SELECT g, max(t) AS t FROM c, target WHERE c.tpr >= target.tpr GROUP BY g)
+SELECT old.g AS "group", target.tpr AS target_tpr, old_tpr, old_fpr, CAST(best.t AS INTEGER) AS cutoff, c.tpr, CASE WHEN best.t IS NOT NULL THEN c.fpr END AS fpr
+FROM old CROSS JOIN target LEFT JOIN best ON best.g = old.g LEFT JOIN c ON c.g = best.g AND c.t = best.t
+"""
+
+
 # Personal attributes across which a classifier can be audited.
 AUDIT_ATTRIBUTES = ["sex", "age_cat", "race"]
 

@@ -15,6 +15,7 @@ SQL_JOBS = [
     ("risk_score_metrics", R.RISK_SCORE_METRICS_SQL),
     ("risk_group_rates", R.RISK_GROUP_RATES_SQL),
     ("risk_equalized_odds", R.RISK_EQUALIZED_ODDS_SQL),
+    ("risk_equal_opportunity_cutoffs", R.RISK_EQUAL_OPPORTUNITY_CUTOFFS_SQL),
 ]
 
 
@@ -138,3 +139,12 @@ def test_large_table_fallbacks_give_same_results(spark, odd, monkeypatch):
     monkeypatch.setattr(ranking, "BROADCAST_ROW_LIMIT", 0)
     assert_matches(R.risk_target_rank_encode(spark, odd), odd, R.RISK_TARGET_RANK_ENCODE_SQL)
     assert_matches(R.risk_stratified_split(spark, odd), odd, R.RISK_STRATIFIED_SPLIT_SQL)
+
+
+def test_cutoffs_of_small_groups(spark, tmp_path):
+    rows = [("a", 1, 3, "Low"), ("a", 1, 7, "High"), (" a", 1, 9, "Low"), ("a", 0, 8, "High"), ("a", 0, 2, "Low"), ("b", 1, 2, "High"), ("c", 0, 10, "High")]
+    spark.createDataFrame(rows, "race string, is_recid int, decile_score int, score_text string").write.parquet(f"{tmp_path}/risk_assessments.parquet")
+    found = {r.group: tuple(r)[1:] for r in R.risk_equal_opportunity_cutoffs(spark, str(tmp_path)).collect()}
+    assert found["a"] == pytest.approx((0.5, 1 / 3, 0.5, 7, 2 / 3, 0.5))
+    assert found["b"] == (0.5, 1.0, 0.0, 2, 1.0, 0.0)
+    assert found["c"] == (0.5, 0.0, 1.0, None, None, None)
