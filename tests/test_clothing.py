@@ -4,6 +4,7 @@ import struct
 import numpy as np
 import pytest
 
+from fathom.operators.nearest import nearest_bytes
 from fathom.plans import clothing as C
 from tests.oracle import assert_matches, duck_rows
 
@@ -121,3 +122,28 @@ def test_matches_sql(spark, request, folder, name, sql):
 def test_quarantine_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_matches(C.idx_file_quarantine(spark, d), d, C.IDX_FILE_QUARANTINE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_nearest_training_images(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    held = [(r.split, r.batch_no, r.idx, r.label, np.array(r.pixels, dtype=np.int64)) for r in C.images(spark, d).collect()]
+    train = sorted((r for r in held if r[0] == "train"), key=lambda r: r[1:3])
+    pixels = np.array([r[4] for r in train])
+    found = {(r.batch_no, r.idx): tuple(r)[2:] for r in C.clothing_nearest_training_image(spark, d).collect()}
+    tested = [r for r in held if r[0] == "test"]
+    assert len(found) == len(tested)
+    for _, batch, at, label, x in tested:
+        distances = ((pixels - x) ** 2).sum(axis=1)
+        best = train[int(distances.argmin())]
+        assert found[batch, at] == (label, best[1], best[2], distances.min(), best[3], best[3] == label)
+
+
+def test_nearest_rows_over_many_blocks(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(0, 4, (40, 5), dtype=np.uint8), rng.integers(0, 4, (300, 5), dtype=np.uint8)
+    tables = [spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(m)], "id long, raw binary") for m in (a, b)]
+    found = {r.id: (r.near.id, r.distance) for r in nearest_bytes(*tables, ["id"], block_rows=16).collect()}
+    every = ((a[:, None].astype(int) - b[None]) ** 2).sum(axis=2)
+    assert found == {i: (int(row.argmin()), int(row.min())) for i, row in enumerate(every)}
+    assert nearest_bytes(tables[0], tables[1].limit(0), ["id"]).count() == 0
