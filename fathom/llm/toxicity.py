@@ -208,8 +208,11 @@ def score_toxicity(
         fitting = sample
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=7).fit(fitting)
     margin = vector_to_array("rawPrediction")[1]
-    calibration = model.transform(sample.where("calibrates")).select(margin.alias("margin"), "label")
-    curve = IsotonicRegression(featuresCol="margin").fit(calibration if not calibration.isEmpty() else model.transform(sample).select(margin.alias("margin"), "label"))
+    held = sample.where("calibrates")
+    margins = model.transform(sample if held.isEmpty() else held).select(margin.alias("margin"), "label")
+    # Texts of equal features share a margin. One weighted row for each keeps them from meeting in one task.
+    points = margins.groupBy("margin").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    curve = IsotonicRegression(featuresCol="margin", weightCol="weight").fit(points)
     scored = model.transform(assembler.transform(features)).select("id", "text_md5", margin.alias("margin"))
     scored = curve.transform(scored).select(F.col("id").alias(id_col), "text_md5", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
