@@ -1,12 +1,12 @@
 """Nearest vectors by multi-index hashing of learned binary codes.
 
 A rotation learned on a bounded sample turns each vector into 64 bits whose
-Hamming distance follows the Euclidean one. Codes are split into eight
+Hamming distance follows the Euclidean one. Codes are split into four
 substrings, each with an index of its own. By the pigeonhole principle, a code
-within a radius of the query agrees with it in at least one substring up to an
-eighth of that radius, so probing those buckets finds every such code. What is
-found is ranked by exact distances. The radius is learned too: on the sample, it
-holds nearly all true neighbours.
+within a radius of the query agrees with it in at least one substring up to a
+quarter of that radius, so probing those buckets finds every such code. What is
+found is ranked by exact distances. The radius is learned too: it holds nearly
+all true neighbours that some sampled vectors have among all rows.
 
 Vectors and queries meet in a grid of blocks; every block pair is one group with
 bounded rows, whatever the values are.
@@ -15,7 +15,7 @@ bounded rows, whatever the values are.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,12 @@ from pyspark.sql import functions as F
 from fathom.llm.shared import read_table, save
 from fathom.session import ship_package
 
-CODE_BITS, SUBSTRINGS = 64, 8
-SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
-SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 400
-#: Share of the sample's true neighbours that the learned radius must hold.
+CODE_BITS, SUBSTRINGS = 64, 4
+SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 100
+#: Share of the sampled queries' true neighbours that the learned radius must hold.
 COVERAGE = 0.99
-BLOCK_ROWS, BLOCK_QUERIES = 500_000, 50_000
-
-_DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
+#: Bytes of vectors and of queries that meet in one task.
+ROW_BLOCK_BYTES, QUERY_BLOCK_BYTES = 128 << 20, 32 << 20
 
 
 def learn_codes(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +55,8 @@ def learn_codes(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.nd
 
 
 def encode(vectors: np.ndarray, centre: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Codes as one byte per substring."""
-    return np.packbits((vectors - centre) @ directions > 0, axis=1)
+    """Codes as one 16-bit number per substring."""
+    return np.packbits((vectors - centre) @ directions > 0, axis=1).view(np.uint16)
 
 
 def nearest(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,14 +70,33 @@ def nearest(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tup
     return order, gaps[order]
 
 
-def learn_radius(sample: np.ndarray, codes: np.ndarray, k: int) -> int:
-    """The Hamming radius that holds ``COVERAGE`` of the sample's true neighbours."""
-    found = [0]
-    for at in range(min(len(sample), SAMPLE_QUERIES)):
-        others = np.delete(np.arange(len(sample)), at)
-        near, _ = nearest(sample[others], others, sample[at], k)
-        found += list(np.bitwise_count(codes[others[near]] ^ codes[at]).sum(axis=1))
-    return int(np.quantile(found, COVERAGE, method="higher"))
+def _code_distances(ids: np.ndarray, queries: np.ndarray, centre: np.ndarray, directions: np.ndarray, k: int) -> Callable:
+    """For each query, the k nearest rows of a task: their distance and in how many bits their codes differ."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked, lengths = encode(queries, centre, directions), np.square(queries).sum(axis=1)
+        gaps, bits = np.zeros((len(ids), 0)), np.zeros((len(ids), 0), dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                vectors = np.stack(batch["vector"]).astype(np.float64)
+                new = lengths[:, None] + np.square(vectors).sum(axis=1) - 2 * queries @ vectors.T
+                new[ids[:, None] == batch["id"].to_numpy()] = np.inf
+                differ = np.bitwise_count(asked[:, None] ^ encode(vectors, centre, directions)).sum(axis=2, dtype=np.int64)
+                gaps, bits = np.hstack([gaps, new]), np.hstack([bits, differ])
+                best = np.argsort(gaps, axis=1)[:, :k]
+                gaps, bits = np.take_along_axis(gaps, best, axis=1), np.take_along_axis(bits, best, axis=1)
+        out = pd.DataFrame({"query": np.repeat(ids, gaps.shape[1]), "gap": gaps.ravel(), "bits": bits.ravel()})
+        yield out[np.isfinite(out["gap"])]
+
+    return measure
+
+
+def learn_radius(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, centre: np.ndarray, directions: np.ndarray, k: int) -> int:
+    """The Hamming radius that holds ``COVERAGE`` of the queries' true neighbours among all rows."""
+    near = rows.select("id", "vector").mapInPandas(_code_distances(ids, queries, centre, directions, k), "query long, gap double, bits long")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("gap"))
+    found = near.withColumn("place", place).where(F.col("place") <= k).agg(F.percentile("bits", F.lit(COVERAGE))).first()[0]
+    return CODE_BITS if found is None else math.ceil(found)
 
 
 class MultiIndex:
@@ -87,20 +104,21 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray) -> None:
         self.codes = codes
-        self.order = [np.argsort(codes[:, j], kind="stable") for j in range(SUBSTRINGS)]
-        self.first = [np.concatenate([[0], np.cumsum(np.bincount(codes[:, j], minlength=256))]) for j in range(SUBSTRINGS)]
+        self.order = [np.argsort(part, kind="stable") for part in codes.T]
+        self.buckets = [np.unique(part[order], return_index=True) for part, order in zip(codes.T, self.order, strict=True)]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Every row whose code differs from ``code`` in at most ``radius`` bits."""
+    def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The rows in all buckets that can hold a code within ``radius`` bits."""
         seen = np.zeros(len(self.codes), dtype=bool)
         each, extra = divmod(radius, SUBSTRINGS)
-        for j in range(SUBSTRINGS):
-            reach = each if j <= extra else each - 1
-            probes = np.flatnonzero(_DISTANCE[code[j]] <= reach) if reach >= 0 else np.zeros(0, dtype=np.int64)
-            begin, length = self.first[j][probes], self.first[j][probes + 1] - self.first[j][probes]
-            shift = np.repeat(begin - np.cumsum(length) + length, length)
-            seen[self.order[j][shift + np.arange(len(shift))]] = True
-        found = np.flatnonzero(seen)
+        for j, (values, first) in enumerate(self.buckets):
+            near = np.bitwise_count(values ^ code[j]) < each + (j <= extra)
+            seen[self.order[j][np.repeat(near, np.diff(first, append=len(seen)))]] = True
+        return np.flatnonzero(seen)
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Every row whose code differs from ``code`` in at most ``radius`` bits."""
+        found = self.probe(code, radius)
         return found[np.bitwise_count(self.codes[found] ^ code).sum(axis=1) <= radius]
 
 
@@ -112,13 +130,8 @@ def _search(centre: np.ndarray, directions: np.ndarray, radius: int, k: int) ->
             index = MultiIndex(encode(vectors, centre, directions))
             asked = np.stack(queries["vector"]).astype(np.float64)
             for query, vector, code in zip(queries["id"], asked, encode(asked, centre, directions), strict=True):
-                reach = radius
-                while True:
-                    found = index.within(code, reach)
-                    found = found[ids[found] != query]
-                    if len(found) >= k or reach >= CODE_BITS:
-                        break
-                    reach = min(CODE_BITS, reach + SUBSTRINGS)
+                found = index.within(code, radius)
+                found = found[ids[found] != query]
                 near, gaps = nearest(vectors[found], ids[found], vector, k)
                 out += [(query, i, g) for i, g in zip(ids[found[near]], gaps, strict=True)]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
@@ -136,8 +149,8 @@ def search_nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id",
     Returns query_id, rank (from 1), the id and score (the distance), ties to the
     smaller id. Vectors that are null, all zero, or hold a null or non-finite
     component take no part, nor do rows without an id or with another number of
-    components than most. Rows that repeat an id count once. A query that finds
-    fewer than k within the learned radius widens it until it has k or all.
+    components than most. Rows that repeat an id count once. Queries that find
+    fewer than k within the learned radius are compared with all rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -151,19 +164,33 @@ def search_nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id",
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     rows = rows.where(F.size("vector") == most["width"])
     chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE_ROWS / most["n"]))
-    sample = np.array([r["vector"] for r in rows.where(chance).limit(2 * SAMPLE_ROWS).select("vector").collect()] or [[0.0] * most["width"]])
+    drawn = rows.where(chance).limit(2 * SAMPLE_ROWS).select("id", "vector").collect() or rows.select("id", "vector").take(1)
+    ids, sample = np.array([r["id"] for r in drawn]), np.array([r["vector"] for r in drawn], dtype=np.float64)
     centre, directions = learn_codes(sample)
-    radius = learn_radius(sample, encode(sample, centre, directions), k)
+    radius = learn_radius(rows, ids[:SAMPLE_QUERIES], sample[:SAMPLE_QUERIES], centre, directions, k)
+
+    def blocks(n: int, limit: int) -> int:
+        return max(1, math.ceil(8 * n * most["width"] / limit))
 
-    row_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(most["n"] / BLOCK_ROWS))
-    query_blocks = math.ceil(max(1, most["asks"]) / BLOCK_QUERIES)
+    row_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks(most["n"], ROW_BLOCK_BYTES))
+    query_blocks = blocks(most["asks"], QUERY_BLOCK_BYTES)
     row_block, query_block = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n)) for n in (row_blocks, query_blocks))
     held = rows.select("id", "vector", row_block.alias("row_block"), _all_blocks(query_blocks).alias("query_block"))
-    asked = rows.where("asks").select("id", "vector", query_block.alias("query_block"), _all_blocks(row_blocks).alias("row_block"))
-    grid = held.groupBy("row_block", "query_block").cogroup(asked.groupBy("row_block", "query_block"))
-    found = grid.applyInPandas(_search(centre, directions, radius, k), "query_id long, id long, score double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    def compare(queries: DataFrame, reach: int) -> DataFrame:
+        asked = queries.select("id", "vector", query_block.alias("query_block"), _all_blocks(row_blocks).alias("row_block"))
+        grid = held.groupBy("row_block", "query_block").cogroup(asked.groupBy("row_block", "query_block"))
+        found = grid.applyInPandas(_search(centre, directions, reach, k), "query_id long, id long, score double")
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+        ranked = found.withColumn("rank", place).where(F.col("rank") <= k)
+        return save(ranked.select("query_id", "rank", F.col("id").alias(id_col), "score"), "nearest")
+
+    found = compare(rows.where("asks"), radius)
+    complete = found.where(F.col("rank") == k).select("query_id")
+    short = save(rows.where("asks").join(complete, F.col("id") == F.col("query_id"), "left_anti"), "short-of-neighbours")
+    if radius >= CODE_BITS or short.isEmpty():
+        return found
+    return found.join(complete, "query_id", "left_semi").unionByName(compare(short, CODE_BITS))
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
