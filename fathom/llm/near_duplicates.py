@@ -39,6 +39,8 @@ LEAST_AGREEMENT = 0.58
 MOST_DIFFERENT_BITS = 56
 #: Length of the parity map of a set, in 64-bit words.
 PARITY_WORDS = 16
+#: Members of a bucket that meet as many others in one group of a join; larger buckets are compared block by block.
+BLOCK_ROWS = 2000
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[: BANDS * BAND_ROWS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -209,10 +211,14 @@ def _pairs_with_hubs(buckets: DataFrame) -> DataFrame:
 
 
 def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of buckets whose members are in different groups: key, id, component and the bucket's lowest component."""
+    """The rows of buckets whose members are in different groups.
+
+    Columns are key, id, component, the bucket's lowest component, its number of
+    blocks and the row's own block.
+    """
     grouped = buckets.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    ends = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return grouped.join(ends.where("low < high").select("key", "low"), "key")
+    ends = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    return grouped.join(ends.where("low < high").drop("high"), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
 
 
 def _differences(column: str, words: int) -> Column:
@@ -257,11 +263,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links)
     rest = save(_undecided(buckets, groups).join(classes.select("id", "n_shingles", "bits", "parity"), "id"), "undecided")
     if not rest.isEmpty():
-        left, right = rest.where("component <> low").alias("l"), rest.alias("r")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        left = rest.where("component <> low").withColumn("other", every).alias("l")
+        right = rest.withColumn("other", every).alias("r")
+        met = (F.col("l.key") == F.col("r.key")) & (F.col("l.block") == F.col("r.other")) & (F.col("l.other") == F.col("r.block"))
+        sizes = [F.col("l.n_shingles"), F.col("r.n_shingles")]
+        alike = 100 * F.least(*sizes) >= THRESHOLD_PERCENT * F.greatest(*sizes)
         likely = _differences("bits", 4) <= MOST_DIFFERENT_BITS
         possible = 7 * _differences("parity", PARITY_WORDS) <= F.col("l.n_shingles") + F.col("r.n_shingles")
         new = (F.col("l.component") != F.col("r.component")) & ((F.col("r.component") == F.col("r.low")) | (F.col("l.id") < F.col("r.id")))
-        near = left.join(right, (F.col("l.key") == F.col("r.key")) & new & likely & possible)
+        near = left.join(right, met & new & alike & likely & possible)
         found = _links(near.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct(), classes, texts)
         if not found.isEmpty():
             groups = connected_components(links.unionByName(found))
