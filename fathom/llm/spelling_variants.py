@@ -1,15 +1,11 @@
 """Group words that differ by one letter, and trace rare spellings to the common one.
 
-One edit changes how often each letter occurs by very little: the squared
-distance between the letter counts of two words is at most two. Words are
-therefore kept in blocks, and one matrix product per pair of blocks gives all
-squared distances at once. Only pairs at most two apart are compared letter by
-letter.
-
-A block holds words of one length with equal numbers of letters from two groups,
-as one edit changes each of these numbers by one at most. Only neighbouring
-blocks are multiplied, and large blocks are split, so a pair of blocks always
-fits a task.
+Two words that differ in one letter are equal once that letter is blanked out, and
+a word with a letter too many is the other one once that letter is deleted. Every
+word is therefore filed under one key for each letter blanked and for each letter
+deleted, and under itself. Near words meet under a common key, each pair under
+exactly one, so the work grows with the letters of all words and not with the pairs
+of words. Keys are 128-bit hashes, so long words take no more room than short ones.
 """
 
 from __future__ import annotations
@@ -18,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.shared import read_table, save
+from fathom.llm.shared import mix, read_table, save
 from fathom.session import ship_package
 
 #: Runs of Latin letters, those with accents included.
@@ -29,18 +26,12 @@ WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
 MIN_LETTERS, MIN_COUNT = 6, 5
 #: A near word is taken as the common form if it occurs this many times as often.
 FORM_RATIO = 5
-#: Two groups of frequent letters; how many of each a word has decides its block.
-LETTER_GROUPS = ("aeiou", "nrstl")
-#: Letters of all words in a block, on average; a longer word has a block of its own.
-BLOCK_LETTERS = 16_384
-#: Columns of the letter counts. Where two blocks have more letters, some share a column, which only adds pairs to compare.
-LETTER_COLUMNS = 256
-#: Pairs of blocks that one task multiplies.
-TASK_PAIRS = 64
-
-#: How a block differs from one whose words may be one edit away: in length and in letters of each group.
-#: Each pair of blocks is reached from one side only.
-STEPS = [(0, 0, 0), (0, 0, 1), (0, 1, 0), (0, 1, -1), (1, 0, 0), (1, 0, 1), (1, 1, 0)]
+#: Letters whose keys are made at a time, and letters that one task takes. A longer word is taken alone.
+WINDOW_LETTERS, TASK_LETTERS = 1 << 18, 1 << 21
+#: What a word is filed as under a key: with a letter blanked, as itself, or with a letter deleted.
+BLANKED, ITSELF, DELETED = 0, 1, 2
+#: Stands for a blanked letter; no code point is as large.
+BLANK = 0x1FFFFF
 
 
 def words_of(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -50,76 +41,64 @@ def words_of(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("word", F.explode(found)).drop(text_col).withColumn("word", F.translate("word", capitals, capitals.lower()))
 
 
-def one_edit_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which rows of two code-point matrices differ by one replaced letter or, if the right one is wider, one inserted letter."""
-    if left.shape[1] == right.shape[1]:
-        return (left != right).sum(axis=1) == 1
-    before = np.logical_and.accumulate(left == right[:, :-1], axis=1).sum(axis=1)
-    after = np.logical_and.accumulate((left == right[:, 1:])[:, ::-1], axis=1).sum(axis=1)
-    return before + after >= left.shape[1]
+def letter_values(letters: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two random values of each letter at its place in the word. A word's hashes are their sums."""
+    first = mix((letters.astype(np.uint64) << np.uint64(40)) + at.astype(np.uint64) + np.uint64(1))
+    return first, mix(first + np.uint64(0x9E3779B97F4A7C15))
+
+
+def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All keys of some words: the word's index, both halves of the key, and what the word is filed as."""
+    letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+    sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(letters)) - np.repeat(ends - sizes, sizes)
+    # Deleting any letter of a run of equal ones gives the same word, so only the first is deleted.
+    run_start = np.ones(len(letters), dtype=bool)
+    run_start[1:] = (letters[1:] != letters[:-1]) | (at[1:] == 0)
+    halves = []
+    for here, moved, blank in zip(letter_values(letters, at), letter_values(letters, at - 1), letter_values(np.full(len(at), BLANK), at), strict=True):
+        upto, upto_moved = (np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (here, moved))
+        whole = upto[ends] - upto[ends - sizes]
+        deleted = upto[:-1] - upto[(ends - sizes)[owner]] + upto_moved[ends[owner]] - upto_moved[1:]
+        halves.append(np.concatenate([whole[owner] - here + blank, whole, deleted[run_start]]).view(np.int64))
+    kinds = np.repeat(np.array([BLANKED, ITSELF, DELETED], dtype=np.int8), [len(letters), len(sizes), run_start.sum()])
+    return np.concatenate([owner, np.arange(len(sizes)), owner[run_start]]), halves[0], halves[1], kinds
 
 
-def near_pairs(left: list[str], right: list[str], same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words of two blocks that are one edit apart. Words of a block have one length, the right ones the same or one more.
+def near_words(counts: DataFrame) -> DataFrame:
+    """How many near words each word has, and the first of them: place, n_near, best.
 
-    If both are the same block, each pair is found once.
+    ``counts`` has distinct words and their places (word, place); the word of the smallest place comes first.
+    Words without a near one are left out.
     """
-    codes = [np.array(words).view(np.uint32).reshape(len(words), -1) for words in (left, right)]
-    letters = np.unique(np.concatenate([c.ravel() for c in codes]))
-    width = min(len(letters), LETTER_COLUMNS)
-    kind = np.float32 if codes[1].shape[1] < 4096 else np.float64  # either holds the squares exactly
-    counts = []
-    for c in codes:
-        cells = np.arange(len(c))[:, None] * width + np.searchsorted(letters, c) % width
-        counts.append(np.bincount(cells.ravel(), minlength=len(c) * width).reshape(len(c), width).astype(kind))
-    squares = [(c * c).sum(axis=1) for c in counts]
-    distance = squares[0][:, None] + squares[1] - 2 * counts[0] @ counts[1].T
-    a, b = np.nonzero(distance <= 2)
-    if same:
-        a, b = a[a < b], b[a < b]
-    near = np.zeros(len(a), dtype=bool)
-    step = max(1, (1 << 22) // codes[1].shape[1])
-    for at in range(0, len(a), step):
-        near[at : at + step] = one_edit_apart(codes[0][a[at : at + step]], codes[1][b[at : at + step]])
-    return a[near], b[near]
-
-
-def word_blocks(counts: DataFrame) -> DataFrame:
-    """Words and their counts in rows of one block each: its length, letters of each group, part and words."""
-    held = [F.length("word") - F.length(F.translate("word", group, "")) for group in LETTER_GROUPS]
-    placed = counts.select("word", "n", F.length("word").alias("length"), held[0].alias("first"), held[1].alias("second"))
-    cell = ["length", "first", "second"]
-    parts = placed.groupBy(cell).agg(F.ceil(F.count("*") * F.col("length") / BLOCK_LETTERS).alias("parts"))
-    placed = placed.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("word"), "parts")).repartition(*cell, "part")
-    return placed.groupBy(*cell, "part").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
-
-
-def near_words(counts: DataFrame) -> DataFrame:
-    """Each word beside each near one: word, near, near_n. ``counts`` has distinct words (word, n)."""
     spark = counts.sparkSession
     ship_package(spark)
-    blocks = save(word_blocks(counts), "word-blocks")
-    steps = F.explode(F.array(*[F.struct(*[F.lit(k).alias(c) for k, c in zip(s, ("x", "y", "z"), strict=True)]) for s in STEPS])).alias("step")
-    left = blocks.select("*", steps).select(
-        (F.col("length") + F.col("step.x")).alias("length"), (F.col("first") + F.col("step.y")).alias("first"), (F.col("second") + F.col("step.z")).alias("second"),
-        (F.col("step") == F.struct(F.lit(0), F.lit(0), F.lit(0))).alias("own"),
-        F.col("part").alias("left_part"), F.col("words").alias("left_words"), F.col("counts").alias("left_counts"),
-    )
-    pairs = left.join(blocks, ["length", "first", "second"]).where("not own or left_part <= part")
-    pairs = save(pairs.select("left_words", "left_counts", "words", "counts", (F.col("own") & (F.col("left_part") == F.col("part"))).alias("same")), "block-pairs")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                left, left_n, right, right_n, same = (column[k].as_py() for column in batch.columns)
-                a, b = near_pairs(left, right, same)
-                ends = [pa.array(words, pa.string()).take(pa.array(at)) for words, at in ((left, a), (right, b))]
-                sizes = [np.array(n, dtype=np.int64)[at] for n, at in ((left_n, a), (right_n, b))]
-                for word, near, n in ((ends[0], ends[1], sizes[1]), (ends[1], ends[0], sizes[0])):
-                    yield pa.RecordBatch.from_arrays([word, near, pa.array(n)], names=["word", "near", "near_n"])
-
-    tasks = -(-pairs.count() // TASK_PAIRS)
-    return pairs.repartition(max(tasks, spark.sparkContext.defaultParallelism)).mapInArrow(compare, "word string, near string, near_n long")
+            words, places = batch.column(0), batch.column(1).to_numpy()
+            window = np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False)) // WINDOW_LETTERS
+            cuts = [0, *(np.flatnonzero(np.diff(window)) + 1).tolist(), len(words)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                owner, first, second, kind = word_keys(words[start:end])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first, second, kind, places[start:end][owner])], names=["first", "second", "kind", "place"])
+
+    letters = counts.agg(F.sum(F.length("word").cast("long"))).first()[0] or 0
+    spread = counts.select("word", "place").repartition(max(-(-letters // TASK_LETTERS), spark.sparkContext.defaultParallelism))
+    keys = spread.mapInArrow(file_words, "first long, second long, kind byte, place long")
+
+    # Under a key, all words with a blanked letter are near each other; those with a deleted letter are near the word that is the key itself.
+    group = Window.partitionBy("first", "second")
+    ordered = group.orderBy("kind", "place")
+    met = keys.select(
+        "place", "kind", F.count("*").over(group).alias("size"), F.min("kind").over(group).alias("top_kind"),
+        F.lag("place").over(ordered).isNull().alias("is_top"), F.first("place").over(ordered).alias("top"), F.lead("place").over(ordered).alias("next"),
+    )
+    met = met.where((F.col("size") > 1) & (F.col("top_kind") != DELETED))
+    near = met.select("place", F.when(F.col("kind") == DELETED, 1).otherwise(F.col("size") - 1).alias("n_near"), F.when(F.col("is_top"), F.col("next")).otherwise(F.col("top")).alias("best"))
+    return near.groupBy("place").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
 
 
 def trace_roots(forms: DataFrame) -> DataFrame:
@@ -151,11 +130,12 @@ def group_spellings(words: DataFrame, min_letters: int = MIN_LETTERS, min_count:
         raise ValueError("a form must be at least twice as frequent, else forms could lead round in a circle")
     counts = words.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
     counts = save(counts, "word-counts")
-    best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")))
-    near = near_words(counts).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    found = counts.join(near, "word", "left")
-    is_form = -F.col("best.n") >= ratio * F.col("n")
-    found = save(found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("best.word")).alias("form"), F.when(is_form, -F.col("best.n")).alias("form_n")), "spellings")
+    counts = save(counts.orderBy(F.desc("n"), "word").withColumn("place", F.monotonically_increasing_id()), "word-places")
+    best = counts.select(F.col("place").alias("best"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    near = near_words(counts).join(best, "best")
+    found = counts.join(near, "place", "left")
+    is_form = F.col("near_n") >= ratio * F.col("n")
+    found = save(found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(is_form, F.col("near")).alias("form"), F.when(is_form, F.col("near_n")).alias("form_n")), "spellings")
     roots = trace_roots(found.where("form is not null").select("word", "form"))
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
