@@ -5,9 +5,13 @@ conv 1->10, ReLU, 2x2 max-pool; conv 10->5, ReLU; conv 5->16, ReLU, 2x2
 max-pool; dense 784->256, ReLU, 256->64, ReLU, 64->classes. Loss is mean
 softmax cross-entropy; optimiser SGD with momentum.
 
-Training is plain mini-batch descent: one task streams the epoch's rows in
-order, so memory does not grow with them, and only the weights come back.
+Training is mini-batch descent over every row. Few rows stream through one task
+in order. More are dealt to several tasks, which start each epoch from the same
+weights; the weights and the momentum that they end with are averaged by rows.
 Losses and predictions are computed over all rows in parallel.
+
+Images are rows with the unsigned bytes ``raw``. Each is scaled to [0, 1] by its
+own minimum and maximum; an image of one value gives zeros.
 """
 
 from __future__ import annotations
@@ -16,11 +20,19 @@ import itertools
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.functions.hashing import hash_bucket
 from fathom.session import ship_package
 
+#: Rows that one task trains on in an epoch, on average, if there are more.
+TASK_ROWS = 10_000
+#: Weights that tasks hand over in one row.
+PIECE = 8192
+
 SHAPES = [
     ("c1w", (10, 1, 3, 3)), ("c1b", (10,)),
     ("c2w", (5, 10, 3, 3)), ("c2b", (5,)),
@@ -59,69 +71,82 @@ def pack(d: dict) -> np.ndarray:
     return np.concatenate([d[name].ravel() for name, _ in SHAPES])
 
 
+# Between the layers, images are arrays (channels, n, height, width): each channel lies in one piece, and so does each row of a product.
+
+
 def _im2col(x: np.ndarray) -> np.ndarray:
-    n, c, h, w = x.shape
+    c, n, h, w = x.shape
     xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    win = np.lib.stride_tricks.sliding_window_view(xp, (3, 3), axis=(2, 3))
-    return win.transpose(0, 2, 3, 1, 4, 5).reshape(n * h * w, c * 9)
+    cols = np.empty((c, 3, 3, n, h, w), dtype=x.dtype)
+    for i in range(3):
+        for j in range(3):
+            cols[:, i, j] = xp[:, :, i : i + h, j : j + w]
+    return cols.reshape(c * 9, -1)
 
 
 def _col2im(dcols: np.ndarray, shape) -> np.ndarray:
-    n, c, h, w = shape
-    d = dcols.reshape(n, h, w, c, 3, 3)
-    dxp = np.zeros((n, c, h + 2, w + 2))
+    c, n, h, w = shape
+    d = dcols.reshape(c, 3, 3, n, h, w)
+    dxp = np.zeros((c, n, h + 2, w + 2), dtype=dcols.dtype)
     for i in range(3):
         for j in range(3):
-            dxp[:, :, i : i + h, j : j + w] += d[:, :, :, :, i, j].transpose(0, 3, 1, 2)
+            dxp[:, :, i : i + h, j : j + w] += d[:, i, j]
     return dxp[:, :, 1:-1, 1:-1]
 
 
 def _conv(x, W, b):
-    n, _, h, w = x.shape
     cols = _im2col(x)
-    out = cols @ W.reshape(W.shape[0], -1).T + b
-    return out.reshape(n, h, w, -1).transpose(0, 3, 1, 2), cols
+    out = W.reshape(len(W), -1) @ cols + b[:, None]
+    return out.reshape(-1, *x.shape[1:]), cols
+
+
+def _conv_back(dout, cols, W):
+    """Gradients of the output (one row per channel), the kernel and the bias."""
+    d = dout.reshape(len(W), -1)
+    return d, (d @ cols.T).reshape(W.shape), d.sum(axis=1)
 
 
-def _conv_back(dout, cols, x_shape, W):
-    cout = W.shape[0]
-    d = dout.transpose(0, 2, 3, 1).reshape(-1, cout)
-    dW = (d.T @ cols).reshape(W.shape)
-    db = d.sum(axis=0)
-    dx = _col2im(d @ W.reshape(cout, -1), x_shape)
-    return dx, dW, db
+def _input_gradient(d, W, x_shape):
+    return _col2im(W.reshape(len(W), -1).T @ d, x_shape)
+
+
+def _corners(x):
+    """The four pixels of every 2 x 2 square, as views."""
+    return [x[:, :, i::2, j::2] for i in (0, 1) for j in (0, 1)]
 
 
 def _pool(x):
-    n, c, h, w = x.shape
-    r = x.reshape(n, c, h // 2, 2, w // 2, 2)
-    m = r.max(axis=(3, 5))
-    mask = r == m[:, :, :, None, :, None]
-    mask = mask / mask.sum(axis=(3, 5), keepdims=True)
-    return m, mask
+    a, b, c, d = _corners(x)
+    return np.maximum(np.maximum(a, b), np.maximum(c, d))
 
 
-def _unpool(dm, mask, shape):
-    return (mask * dm[:, :, :, None, :, None]).reshape(shape)
+def _unpool(dm, x, m):
+    """The gradient of a pooled array, shared equally by the largest pixels of each square."""
+    largest = [corner == m for corner in _corners(x)]
+    share = dm / sum(hit.astype(dm.dtype) for hit in largest)
+    out = np.empty_like(x)
+    for corner, hit in zip(_corners(out), largest, strict=True):
+        np.multiply(share, hit, out=corner)
+    return out
 
 
 def forward(p: dict, x: np.ndarray, keep: bool = False):
     """Class scores for a batch x of shape (n, 1, 28, 28)."""
-    a1, k1 = _conv(x, p["c1w"], p["c1b"])
+    a1, k1 = _conv(x.transpose(1, 0, 2, 3), p["c1w"], p["c1b"])
     r1 = np.maximum(a1, 0)
-    p1, m1 = _pool(r1)
+    p1 = _pool(r1)
     a2, k2 = _conv(p1, p["c2w"], p["c2b"])
     r2 = np.maximum(a2, 0)
     a3, k3 = _conv(r2, p["c3w"], p["c3b"])
     r3 = np.maximum(a3, 0)
-    p3, m3 = _pool(r3)
-    f = p3.reshape(len(x), -1)
+    p3 = _pool(r3)
+    f = p3.transpose(1, 0, 2, 3).reshape(len(x), -1)
     h1 = np.maximum(f @ p["f1w"] + p["f1b"], 0)
     h2 = np.maximum(h1 @ p["f2w"] + p["f2b"], 0)
     s = h2 @ p["f3w"] + p["f3b"]
     if not keep:
         return s
-    return s, (x, a1, k1, r1, p1, m1, a2, k2, r2, a3, k3, r3, p3, m3, f, h1, h2)
+    return s, (k1, r1, p1, k2, r2, k3, r3, p3, f, h1, h2)
 
 
 def cross_entropy(scores: np.ndarray, y: np.ndarray):
@@ -135,7 +160,7 @@ def cross_entropy(scores: np.ndarray, y: np.ndarray):
 
 
 def backward(p: dict, cache, ds: np.ndarray) -> dict:
-    x, a1, k1, r1, p1, m1, a2, k2, r2, a3, k3, r3, p3, m3, f, h1, h2 = cache
+    k1, r1, p1, k2, r2, k3, r3, p3, f, h1, h2 = cache
     g = {}
     g["f3w"] = h2.T @ ds
     g["f3b"] = ds.sum(0)
@@ -146,15 +171,13 @@ def backward(p: dict, cache, ds: np.ndarray) -> dict:
     g["f1w"] = f.T @ dh1
     g["f1b"] = dh1.sum(0)
     df = dh1 @ p["f1w"].T
-    dp3 = df.reshape(p3.shape)
-    dr3 = _unpool(dp3, m3, r3.shape)
-    da3 = dr3 * (a3 > 0)
-    dr2, g["c3w"], g["c3b"] = _conv_back(da3, k3, r2.shape, p["c3w"])
-    da2 = dr2 * (a2 > 0)
-    dp1, g["c2w"], g["c2b"] = _conv_back(da2, k2, p1.shape, p["c2w"])
-    dr1 = _unpool(dp1, m1, r1.shape)
-    da1 = dr1 * (a1 > 0)
-    _, g["c1w"], g["c1b"] = _conv_back(da1, k1, x.shape, p["c1w"])
+    dp3 = df.reshape(-1, len(p3), *p3.shape[2:]).transpose(1, 0, 2, 3)
+    da3 = _unpool(dp3, r3, p3) * (r3 > 0)
+    d3, g["c3w"], g["c3b"] = _conv_back(da3, k3, p["c3w"])
+    da2 = _input_gradient(d3, p["c3w"], r2.shape) * (r2 > 0)
+    d2, g["c2w"], g["c2b"] = _conv_back(da2, k2, p["c2w"])
+    da1 = _unpool(_input_gradient(d2, p["c2w"], p1.shape), r1, p1) * (r1 > 0)
+    _, g["c1w"], g["c1b"] = _conv_back(da1, k1, p["c1w"])
     return g
 
 
@@ -175,23 +198,34 @@ def local_epoch(flat: np.ndarray, X: np.ndarray, y: np.ndarray, rate: float, mom
         total += float(loss.sum())
         grads = backward(p, cache, ds)
         for k in p:
-            v[k] = momentum * v[k] + grads[k]
-            p[k] = p[k] - rate * v[k]
+            v[k] *= momentum
+            v[k] += grads[k]
+            p[k] -= rate * v[k]
     return pack(p), total
 
 
 def _images(pdf: pd.DataFrame) -> np.ndarray:
-    return np.stack(pdf["pixels"].to_numpy()).astype(np.float64).reshape(-1, 1, 28, 28)
-
-
-def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float, batch: int, order_col: str, velocity: np.ndarray | None = None):
-    """One epoch of mini-batch steps in ``order_col`` order; returns (weights, velocity, mean training loss per image).
-
-    Hand the velocity to the next epoch, so that momentum carries on.
+    """The images as an array (n, 1, 28, 28), mirrored left to right where a column ``flipped`` is true."""
+    x = np.frombuffer(b"".join(pdf["raw"]), dtype=np.uint8).reshape(len(pdf), -1).astype(np.float32)
+    low = x.min(axis=1, keepdims=True)
+    x = ((x - low) / np.maximum(x.max(axis=1, keepdims=True) - low, 1)).reshape(-1, 1, 28, 28)
+    if "flipped" in pdf:
+        flipped = pdf["flipped"].to_numpy(dtype=bool)
+        x[flipped] = x[flipped][..., ::-1]
+    return x
+
+
+def train_round(
+    rows: DataFrame, n_rows: int, flat: np.ndarray, rate: float, momentum: float, batch: int, velocity: np.ndarray | None = None, task_rows: int = TASK_ROWS
+):
+    """One epoch of mini-batch steps over all rows (raw, flipped, label, order); returns (weights, velocity, mean training loss per image).
+
+    ``order`` is a hex hash. Hand the velocity to the next epoch, so that momentum carries on.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast((flat, np.zeros_like(flat) if velocity is None else velocity))
+    velocity = np.zeros_like(flat) if velocity is None else velocity
+    bc = spark.sparkContext.broadcast((flat.astype(np.float32), velocity.astype(np.float32)))
 
     def fit(parts):
         w, v, loss, n, held = bc.value[0], unpack(bc.value[1].copy()), 0.0, 0, []
@@ -206,18 +240,28 @@ def train_round(rows: DataFrame, flat: np.ndarray, rate: float, momentum: float,
                 w, part = local_epoch(w, _images(now), now["label"].to_numpy().astype(int), rate, momentum, batch, v)
                 loss, n = loss + part, n + whole
             held = [rest.iloc[whole:]]
-        yield pd.DataFrame({"n": [n], "loss": [loss], "w": [w.astype(np.float64).tolist()], "v": [pack(v).astype(np.float64).tolist()]})
-
-    ordered = rows.select("pixels", "label", order_col).repartition(1).sortWithinPartitions(order_col)
-    done = ordered.mapInPandas(fit, "n long, loss double, w array<double>, v array<double>").first()
+        if n:
+            state = np.concatenate([w, pack(v)]).astype(np.float64) * n
+            starts = range(0, len(state), PIECE)
+            yield pd.DataFrame({"start": list(starts), "n": n, "loss": loss, "sums": [state[k : k + PIECE] for k in starts]})
+
+    tasks = max(1, -(-n_rows // task_rows))
+    dealt = rows.select("raw", "flipped", "label", "order").repartitionById(tasks, hash_bucket(F.col("order"), tasks)).sortWithinPartitions("order")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+    done = dealt.mapInPandas(fit, "start int, n long, loss double, sums array<double>").groupBy("start").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"), total)
+    pieces = sorted(done.collect())
     bc.unpersist()
-    return np.array(done["w"]), np.array(done["v"]), done["loss"] / max(1, done["n"])
+    if not pieces:
+        return flat, velocity, 0.0
+    n = pieces[0]["n"]
+    state = np.concatenate([r["sums"] for r in pieces]) / n
+    return state[: len(flat)], state[len(flat) :], pieces[0]["loss"] / n
 
 
 def evaluate(rows: DataFrame, flat: np.ndarray):
     """(mean cross-entropy, accuracy) of the weights on the rows; one scan."""
     ship_package(rows.sparkSession)
-    bc = rows.sparkSession.sparkContext.broadcast(flat)
+    bc = rows.sparkSession.sparkContext.broadcast(flat.astype(np.float32))
 
     def fn(batches):
         p = unpack(bc.value)
@@ -232,7 +276,7 @@ def evaluate(rows: DataFrame, flat: np.ndarray):
             n += len(pdf)
         yield pd.DataFrame({"loss": [loss], "correct": [correct], "n": [n]})
 
-    parts = rows.select("pixels", "label").mapInPandas(fn, "loss double, correct long, n long").collect()
+    parts = rows.select("raw", "label").mapInPandas(fn, "loss double, correct long, n long").collect()
     bc.unpersist()
     n = sum(r["n"] for r in parts)
     return (sum(r["loss"] for r in parts) / n, sum(r["correct"] for r in parts) / n) if n else (None, None)
@@ -241,7 +285,7 @@ def evaluate(rows: DataFrame, flat: np.ndarray):
 def predict(rows: DataFrame, flat: np.ndarray, key_cols: list[str]) -> DataFrame:
     """Index of the largest class score of every row (ties to the lower index)."""
     ship_package(rows.sparkSession)
-    bc = rows.sparkSession.sparkContext.broadcast(flat)
+    bc = rows.sparkSession.sparkContext.broadcast(flat.astype(np.float32))
     fields = ", ".join(f"{k} {t}" for k, t in rows.select(*key_cols).dtypes)
 
     def fn(batches):
@@ -254,4 +298,4 @@ def predict(rows: DataFrame, flat: np.ndarray, key_cols: list[str]) -> DataFrame
             out["predicted"] = s.argmax(axis=1).astype("int32")
             yield out
 
-    return rows.select(*key_cols, "pixels").mapInPandas(fn, f"{fields}, predicted int")
+    return rows.select(*key_cols, "raw").mapInPandas(fn, f"{fields}, predicted int")

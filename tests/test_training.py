@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from fathom.operators import cnn
 from fathom.operators.regression import collect_moments, ols_from_moments, standardized_system
-from fathom.plans.clothing import clothing_cnn_training
+from fathom.plans.clothing import clothing_cnn_training, load_cnn_weights
 from fathom.streaming.common import read_batches, write_batch
 from pyspark.sql import functions as F
 
@@ -24,6 +26,29 @@ def test_network_learns(spark, data_root):
     assert history[-1]["valid_accuracy"] > 0.9
 
 
+def test_network_trains_on_every_row_in_several_tasks(spark):
+    pixels = np.random.default_rng(5).integers(0, 256, (60, 784), dtype=np.uint8)
+    rows = [(x.tobytes(), k % 3 == 0, k % 10, f"{k * 4 % 256:02x}{k:030x}") for k, x in enumerate(pixels)]
+    start = cnn.init_params(1)
+    w, velocity, loss = cnn.train_round(spark.createDataFrame(rows, "raw binary, flipped boolean, label int, order string"), 60, start, 0.01, 0.9, 16, task_rows=30)
+
+    images = ((pixels - pixels.min(axis=1, keepdims=True)) / np.ptp(pixels, axis=1)[:, None]).reshape(-1, 1, 28, 28)
+    images[::3] = images[::3, :, :, ::-1]
+    ends, losses, steps = [], 0.0, []
+    for part in (range(32), range(32, 60)):
+        end, total = cnn.local_epoch(start, images[part], np.array(part) % 10, 0.01, 0.9, 16, v := {})
+        ends.append(end * len(part))
+        steps.append(cnn.pack(v) * len(part))
+        losses += total
+    assert loss == pytest.approx(losses / 60, rel=1e-5)
+    assert np.allclose(w, sum(ends) / 60, atol=1e-5) and np.allclose(velocity, sum(steps) / 60, atol=1e-4)
+
+
+def test_training_saves_the_weights(spark, sf001, tmp_path):
+    clothing_cnn_training(spark, sf001, epochs=1, weights_path=f"{tmp_path}/weights")
+    assert load_cnn_weights(spark, f"{tmp_path}/weights").shape == (cnn.n_params(),)
+
+
 def test_stream_tables_are_read_whole_or_not_at_all(spark, tmp_path):
     path = f"file:{tmp_path}/log"
     assert read_batches(spark, path, "id long").count() == 0
