@@ -19,8 +19,6 @@ from fathom.llm.shared import read_table, save
 
 SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 8192
-#: Labelled documents of each kind that the target multinomial and the threshold come from, at most about so many.
-SAMPLE_ROWS = 20_000
 #: Points at which the score distributions of both kinds are compared.
 QUANTILES = 1000
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
@@ -93,19 +91,15 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.transform("__words", lambda w: F.xxhash64(w)).alias("__hashes"),
     )
     pairs = hashed.withColumn("__pairs", pairwise(F.col("__hashes"), 2)).withColumn("__windows", pairwise(F.col("__hashes"), 3))
-    buckets = F.transform(F.concat("__hashes", "__pairs"), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    buckets = F.transform(F.concat("__hashes", "__pairs"), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("short"))
     done = pairs.withColumn("n_repeat_words", repeated_words(F.col("__windows"))).withColumn("features", buckets)
     return done.drop("__hashes", "__pairs", "__windows")
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-likelihood ratio of each bucket: trusted documents against the whole corpus.
-
-    ``trusted`` is a bounded table of ids (``id``) that ``docs`` has as ``id`` too.
-    """
-    features = text_counts(docs.select("id", text_col), text_col).select("id", "features")
-    marked = features.join(F.broadcast(trusted.withColumn("__trusted", F.lit(1))), "id", "left")
-    counts = marked.select(F.explode_outer("features").alias("bucket"), "__trusted").groupBy("bucket").agg(F.count("*"), F.count("__trusted"))
+def bucket_ratios(counted: DataFrame) -> np.ndarray:
+    """Log-likelihood ratio of each bucket: trusted documents (``good`` is 1) against the whole corpus, by their ``features``."""
+    trusted = F.when(F.col("good") == 1, 1).alias("trusted")
+    counts = counted.select(F.explode_outer("features").alias("bucket"), trusted).groupBy("bucket").agg(F.count("*"), F.count("trusted"))
     counts = counts.where("bucket is not null")
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     for bucket, n, n_trusted in counts.collect():
@@ -135,7 +129,7 @@ def best_threshold(good: list[float], poor: list[float]) -> float:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> DataFrame:
     """Judge the whole text of every row.
 
@@ -143,26 +137,22 @@ def score_quality(
     base_failed (fewer than 50 words, or over half of them in repeated three-word
     windows), score (length-normalised likelihood ratio) and kept. A row is kept
     if it passes the base rules and its score reaches the threshold, which comes
-    from labelled documents (id, 1 good or 0 poor) that pass them. Null and empty
+    from all labelled documents (id, 1 good or 0 poor) that pass them. Null and empty
     texts fail. Without good labels all texts that pass the base rules are kept.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("good"), F.max(label_col).alias("top"))
     marked = marked.where("good = top and id is not null").select("id", "good")
-    sizes = {r["good"]: r["n"] for r in marked.groupBy("good").agg(F.count("*").alias("n")).collect()}
-    chance = F.pmod(F.xxhash64("id", F.lit("quality sample")), F.lit(1_000_000))
-    share = F.when(F.col("good") == 1, min(1.0, sample_rows / sizes.get(1, 1))).otherwise(min(1.0, sample_rows / sizes.get(0, 1)))
-    sample = save(marked.where(chance < share * 1_000_000), "quality-sample")
-    ratios = bucket_ratios(rows, sample.where("good = 1").select("id"))
-
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    judged = text_counts(rows.join(F.broadcast(sample), "id")).withColumn("score", F.when(~failed, mean_ratio(ratios)))
+    counted = save(text_counts(rows).drop("text").withColumn("base_failed", failed).join(marked, "id", "left"), "quality-counts")
+    scored = counted.withColumn("score", mean_ratio(bucket_ratios(counted)))
+
+    judged = scored.where("good is not null").withColumn("score", F.when(~F.col("base_failed"), F.col("score")))
     points = [k / QUANTILES for k in range(QUANTILES + 1)]
     spread = judged.groupBy("good").agg(F.percentile_approx("score", points, 10_000).alias("points"))
     found = {r["good"]: r["points"] or [] for r in spread.collect()}
     threshold = best_threshold(found.get(1, []), found.get(0, [])) if found.get(1) else float("-inf")
 
-    scored = text_counts(rows).withColumn("score", mean_ratio(ratios)).withColumn("base_failed", failed)
     kept = ~F.col("base_failed") & (F.col("score") >= threshold)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score"]
     return scored.select(F.col("id").alias(id_col), *counts, F.coalesce(kept, F.lit(False)).alias("kept"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -59,6 +60,13 @@ def test_one_result_per_row(spark, name):
     assert JOBS[name](docs.where("false")).count() == 0
 
 
+def test_quality_counts_every_labelled_text(spark):
+    docs = spark.range(21_001).selectExpr("id as doc_id", "case when id = 21000 then 'c' when id % 3 = 0 then 'a' else 'b' end as text")
+    scores = {r[0]: r[1] for r in score_quality(docs, docs.where("doc_id < 21000").selectExpr("doc_id", "1 as quality")).join(docs, "doc_id").select("text", "score").distinct().collect()}
+    for text, n in (("a", 7000), ("b", 14_000)):
+        assert scores[text] == pytest.approx(math.log((n + 1) / (21_000 + 8192)) - math.log((n + 1) / (21_001 + 8192)), abs=1e-6)
+
+
 def test_jobs_with_other_row_counts(spark):
     docs = spark.createDataFrame(ROWS, LAYOUT)
     assert scan_licences(docs).count() == 0
