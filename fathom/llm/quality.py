@@ -96,6 +96,21 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return done.drop("__hashes", "__pairs", "__windows")
 
 
+def with_labels(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """Add ``good`` from the labels (id, good: 1 or 0) to rows with an ``id`` and a distinct ``place``, null without a label.
+
+    Only ids and places are shuffled. The labels come back as bits, up to 64 places in one row, which is little enough
+    to send to every task; so the features stay where they are.
+    """
+    bit = shift_left(F.lit(1).cast("long"), F.pmod("place", F.lit(64)).cast("int"))
+    flags = [F.bit_or(F.when(F.col("good") == value, bit).otherwise(0)).alias(name) for name, value in (("__good", 1), ("__poor", 0))]
+    block = shift_right(F.col("place"), F.lit(6)).alias("__block")
+    found = rows.select("id", "place").join(marked, "id").groupBy(block).agg(*flags)
+    at = F.pmod("place", F.lit(64)).cast("int")
+    good = F.when(F.getbit("__good", at) == 1, 1).when(F.getbit("__poor", at) == 1, 0)
+    return rows.withColumn("__block", block).join(F.broadcast(found), "__block", "left").select(*rows.columns, good.alias("good"))
+
+
 def bucket_ratios(counted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each bucket: trusted documents (``good`` is 1) against the whole corpus, by their ``features``."""
     trusted = F.when(F.col("good") == 1, 1).alias("trusted")
@@ -144,7 +159,8 @@ def score_quality(
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("good"), F.max(label_col).alias("top"))
     marked = marked.where("good = top and id is not null").select("id", "good")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    counted = save(text_counts(rows).drop("text").withColumn("base_failed", failed).join(marked, "id", "left"), "quality-counts")
+    numbered = text_counts(rows).drop("text").withColumn("base_failed", failed).withColumn("place", F.monotonically_increasing_id())
+    counted = with_labels(save(numbered, "quality-counts"), marked)
     scored = counted.withColumn("score", mean_ratio(bucket_ratios(counted)))
 
     judged = scored.where("good is not null").withColumn("score", F.when(~F.col("base_failed"), F.col("score")))

@@ -15,7 +15,7 @@ from fathom.llm.near_duplicates import near_duplicates
 from fathom.llm.neighbours import search_nearest
 from fathom.llm.packing import assign_sequences, tokenize
 from fathom.llm.pseudonyms import pseudonymise
-from fathom.llm.quality import score_quality
+from fathom.llm.quality import score_quality, with_labels
 from fathom.llm.secret_scan import scan_secrets
 from fathom.llm.shared import save
 from fathom.llm.toxicity import score_toxicity
@@ -83,3 +83,21 @@ def test_vectors_that_take_no_part(spark):
     found = search_nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 5, 1.0), (0, 2, 6, 1.0), (0, 3, 7, 2.0)]
     assert search_nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") == 0).count() == 0
+
+
+def test_labels_join_without_moving_the_features(spark, capsys):
+    keys = [None if k % 11 == 0 else k % 150 for k in range(300)]
+    rows = spark.createDataFrame([(k, (n % 3 << 33) + n // 3, [n]) for n, k in enumerate(keys)], "id long, place long, features array<int>")
+    marked = spark.createDataFrame([(k, k % 2) for k in range(0, 150, 3)], "id long, good int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = with_labels(rows, marked)
+        found.explain("formatted")
+        got = {r["features"][0]: r["good"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {n: None if k is None or k % 3 else k % 2 for n, k in enumerate(keys)}
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step]
+    assert shuffles and not any("features" in step for step in shuffles)
