@@ -32,6 +32,8 @@ from fathom.session import ship_package
 TASK_ROWS = 10_000
 #: Weights that tasks hand over in one row.
 PIECE = 8192
+#: Images scored at a time.
+SCORED_TOGETHER = 64
 
 SHAPES = [
     ("c1w", (10, 1, 3, 3)), ("c1b", (10,)),
@@ -71,32 +73,34 @@ def pack(d: dict) -> np.ndarray:
     return np.concatenate([d[name].ravel() for name, _ in SHAPES])
 
 
-# Between the layers, images are arrays (channels, n, height, width): each channel lies in one piece, and so does each row of a product.
+# Between the layers, images are arrays (channels, height, width, n): neighbouring pixels of all images of a batch lie in one piece.
 
 
 def _im2col(x: np.ndarray) -> np.ndarray:
-    c, n, h, w = x.shape
-    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    cols = np.empty((c, 3, 3, n, h, w), dtype=x.dtype)
+    c, h, w, n = x.shape
+    xp = np.zeros((c, h + 2, w + 2, n), dtype=x.dtype)
+    xp[:, 1:-1, 1:-1] = x
+    cols = np.empty((c, 3, 3, h, w, n), dtype=x.dtype)
     for i in range(3):
         for j in range(3):
-            cols[:, i, j] = xp[:, :, i : i + h, j : j + w]
+            cols[:, i, j] = xp[:, i : i + h, j : j + w]
     return cols.reshape(c * 9, -1)
 
 
 def _col2im(dcols: np.ndarray, shape) -> np.ndarray:
-    c, n, h, w = shape
-    d = dcols.reshape(c, 3, 3, n, h, w)
-    dxp = np.zeros((c, n, h + 2, w + 2), dtype=dcols.dtype)
+    c, h, w, n = shape
+    d = dcols.reshape(c, 3, 3, h, w, n)
+    dxp = np.zeros((c, h + 2, w + 2, n), dtype=dcols.dtype)
     for i in range(3):
         for j in range(3):
-            dxp[:, :, i : i + h, j : j + w] += d[:, i, j]
-    return dxp[:, :, 1:-1, 1:-1]
+            dxp[:, i : i + h, j : j + w] += d[:, i, j]
+    return dxp[:, 1:-1, 1:-1]
 
 
 def _conv(x, W, b):
     cols = _im2col(x)
-    out = W.reshape(len(W), -1) @ cols + b[:, None]
+    out = W.reshape(len(W), -1) @ cols
+    out += b[:, None]
     return out.reshape(-1, *x.shape[1:]), cols
 
 
@@ -112,7 +116,7 @@ def _input_gradient(d, W, x_shape):
 
 def _corners(x):
     """The four pixels of every 2 x 2 square, as views."""
-    return [x[:, :, i::2, j::2] for i in (0, 1) for j in (0, 1)]
+    return [x[:, i::2, j::2] for i in (0, 1) for j in (0, 1)]
 
 
 def _pool(x):
@@ -123,7 +127,7 @@ def _pool(x):
 def _unpool(dm, x, m):
     """The gradient of a pooled array, shared equally by the largest pixels of each square."""
     largest = [corner == m for corner in _corners(x)]
-    share = dm / sum(hit.astype(dm.dtype) for hit in largest)
+    share = dm / sum(hit.view(np.int8) for hit in largest)
     out = np.empty_like(x)
     for corner, hit in zip(_corners(out), largest, strict=True):
         np.multiply(share, hit, out=corner)
@@ -132,21 +136,24 @@ def _unpool(dm, x, m):
 
 def forward(p: dict, x: np.ndarray, keep: bool = False):
     """Class scores for a batch x of shape (n, 1, 28, 28)."""
-    a1, k1 = _conv(x.transpose(1, 0, 2, 3), p["c1w"], p["c1b"])
-    r1 = np.maximum(a1, 0)
-    p1 = _pool(r1)
-    a2, k2 = _conv(p1, p["c2w"], p["c2b"])
+    a1, k1 = _conv(x.transpose(1, 2, 3, 0), p["c1w"], p["c1b"])
+    m1 = _pool(a1)
+    a2, k2 = _conv(np.maximum(m1, 0), p["c2w"], p["c2b"])
     r2 = np.maximum(a2, 0)
     a3, k3 = _conv(r2, p["c3w"], p["c3b"])
-    r3 = np.maximum(a3, 0)
-    p3 = _pool(r3)
-    f = p3.transpose(1, 0, 2, 3).reshape(len(x), -1)
+    m3 = _pool(a3)
+    f = np.maximum(m3, 0).reshape(-1, len(x)).T
     h1 = np.maximum(f @ p["f1w"] + p["f1b"], 0)
     h2 = np.maximum(h1 @ p["f2w"] + p["f2b"], 0)
     s = h2 @ p["f3w"] + p["f3b"]
     if not keep:
         return s
-    return s, (k1, r1, p1, k2, r2, k3, r3, p3, f, h1, h2)
+    return s, (k1, a1, m1, k2, r2, k3, a3, m3, f, h1, h2)
+
+
+def class_scores(p: dict, x: np.ndarray) -> np.ndarray:
+    """Class scores for any number of images, a few at a time, so that the layers between stay small."""
+    return np.concatenate([forward(p, x[k : k + SCORED_TOGETHER]) for k in range(0, len(x), SCORED_TOGETHER)])
 
 
 def cross_entropy(scores: np.ndarray, y: np.ndarray):
@@ -160,7 +167,7 @@ def cross_entropy(scores: np.ndarray, y: np.ndarray):
 
 
 def backward(p: dict, cache, ds: np.ndarray) -> dict:
-    k1, r1, p1, k2, r2, k3, r3, p3, f, h1, h2 = cache
+    k1, a1, m1, k2, r2, k3, a3, m3, f, h1, h2 = cache
     g = {}
     g["f3w"] = h2.T @ ds
     g["f3b"] = ds.sum(0)
@@ -170,14 +177,12 @@ def backward(p: dict, cache, ds: np.ndarray) -> dict:
     dh1 = (dh2 @ p["f2w"].T) * (h1 > 0)
     g["f1w"] = f.T @ dh1
     g["f1b"] = dh1.sum(0)
-    df = dh1 @ p["f1w"].T
-    dp3 = df.reshape(-1, len(p3), *p3.shape[2:]).transpose(1, 0, 2, 3)
-    da3 = _unpool(dp3, r3, p3) * (r3 > 0)
-    d3, g["c3w"], g["c3b"] = _conv_back(da3, k3, p["c3w"])
+    dm3 = (p["f1w"] @ dh1.T).reshape(m3.shape) * (m3 > 0)
+    d3, g["c3w"], g["c3b"] = _conv_back(_unpool(dm3, a3, m3), k3, p["c3w"])
     da2 = _input_gradient(d3, p["c3w"], r2.shape) * (r2 > 0)
     d2, g["c2w"], g["c2b"] = _conv_back(da2, k2, p["c2w"])
-    da1 = _unpool(_input_gradient(d2, p["c2w"], p1.shape), r1, p1) * (r1 > 0)
-    _, g["c1w"], g["c1b"] = _conv_back(da1, k1, p["c1w"])
+    dm1 = _input_gradient(d2, p["c2w"], m1.shape) * (m1 > 0)
+    _, g["c1w"], g["c1b"] = _conv_back(_unpool(dm1, a1, m1), k1, p["c1w"])
     return g
 
 
@@ -269,7 +274,7 @@ def evaluate(rows: DataFrame, flat: np.ndarray):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            s = forward(p, _images(pdf))
+            s = class_scores(p, _images(pdf))
             y = pdf["label"].to_numpy().astype(int)
             loss += float(cross_entropy(s, y)[0].sum())
             correct += int((s.argmax(axis=1) == y).sum())
@@ -293,7 +298,7 @@ def predict(rows: DataFrame, flat: np.ndarray, key_cols: list[str]) -> DataFrame
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            s = forward(p, _images(pdf))
+            s = class_scores(p, _images(pdf))
             out = pdf[key_cols].copy()
             out["predicted"] = s.argmax(axis=1).astype("int32")
             yield out

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from fathom.operators import cnn
 from fathom.operators.regression import collect_moments, ols_from_moments, standardized_system
-from fathom.plans.clothing import clothing_cnn_training, load_cnn_weights
+from fathom.plans.clothing import clothing_cnn_training, load_cnn_weights, train_cnn
+from fathom.sources import idx
 from fathom.streaming.common import read_batches, write_batch
 from pyspark.sql import functions as F
 
@@ -57,3 +60,21 @@ def test_stream_tables_are_read_whole_or_not_at_all(spark, tmp_path):
     next((tmp_path / "log" / "batch_id=0").glob("part-*")).write_bytes(b"not a table")
     with pytest.raises(Exception):
         read_batches(spark, path, "id long").count()
+
+
+def test_scoring_many_images_takes_little_memory():
+    images = np.random.default_rng(3).random((1500, 1, 28, 28), dtype=np.float32)
+    weights = cnn.unpack(cnn.init_params(1).astype(np.float32))
+    tracemalloc.start()
+    scores = cnn.class_scores(weights, images)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(scores, cnn.forward(weights, images), atol=1e-5)
+    assert peak < 50_000_000
+
+
+def test_training_images_are_decoded_once(spark, sf001, monkeypatch):
+    calls, cut = [], idx.cut_images
+    monkeypatch.setattr(idx, "cut_images", lambda files: calls.append(1) or cut(files))
+    train_cnn(spark, sf001, epochs=0)
+    assert len(calls) == 1
