@@ -82,3 +82,11 @@ def test_many_bucket_ranks_are_exact(spark, monkeypatch):
     for g in {r.g for r in got}:
         sub = sorted((r for r in got if r.g == g), key=lambda r: (r.h, r.id))
         assert [r.r for r in sub] == list(range(1, len(sub) + 1))
+
+
+def test_ordered_rows_are_numbered_in_small_ranges(spark, monkeypatch):
+    from fathom.operators import ranking
+
+    monkeypatch.setattr(ranking, "positional_rank", lambda df, groups, order, bucket, *names: df.groupBy(bucket.alias("range")).count())
+    sizes = [r["count"] for r in ranking.order_rank(spark.range(200_000), [], "id", ["id"]).collect()]
+    assert sum(sizes) == 200_000 and max(sizes) <= 100_000
