@@ -1,5 +1,7 @@
 """Plan checks: jobs expressible as DataFrame expressions must not run Python in their tasks."""
 
+import re
+
 import pytest
 
 from fathom.plans import flares, happiness, harp, region_features, risk, shells, tumours
@@ -52,3 +54,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = happiness.happiness_income_ols(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(year" in plan.split("PushedFilters:")[1]
     assert "population" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_readings_near_samples_are_summed_up_without_a_sort(spark, sf001):
+    plan = region_features.sample_window_aggregates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above_join = re.split(r"\w+Join ", plan)[0]
+    assert "HashAggregate" in above_join and "Sort" not in above_join

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from fathom.operators import clean, features, split
+from fathom.operators.windows import HOUR_US, events_near_readings
 
 
 def test_select_and_rules(spark):
@@ -90,3 +91,11 @@ def test_ordered_rows_are_numbered_in_small_ranges(spark, monkeypatch):
     monkeypatch.setattr(ranking, "positional_rank", lambda df, groups, order, bucket, *names: df.groupBy(bucket.alias("range")).count())
     sizes = [r["count"] for r in ranking.order_rank(spark.range(200_000), [], "id", ["id"]).collect()]
     assert sum(sizes) == 200_000 and max(sizes) <= 100_000
+
+
+def test_places_follow_time_then_key(spark):
+    hours = [(5, 30.0), (9, 20.0), (3, 20.0), (7, 10.0), (1, 11.0)]
+    readings = spark.createDataFrame([(1, key, int(h * HOUR_US)) for key, h in hours], "entity long, key long, at long")
+    events = spark.createDataFrame([(1, 40 * HOUR_US)], "entity long, t long")
+    near = events_near_readings(events, readings, "entity", "t", "at", 0, 40, place="place", key="key")
+    assert [r.key for r in near.where("key is not null").orderBy("place").collect()] == [7, 1, 3, 9, 5]
